@@ -35,9 +35,11 @@ def _point_cell(v: Column, size: float) -> Column:
 def pairs_within_km(left: DataFrame, right: DataFrame, max_km: float,
                     left_lat: str = "latitude", left_lon: str = "longitude",
                     right_lat: str = "station_lat", right_lon: str = "station_lon",
-                    inclusive: bool = True, distance_col: str = "distance_km") -> DataFrame:
+                    inclusive: bool = True, distance_col: str = "distance_km",
+                    on: Sequence[str] = ()) -> DataFrame:
     """All (left, right) pairs whose great-circle distance is <= max_km (< when not
-    ``inclusive``), with the distance.  Column names of the two sides must not clash."""
+    ``inclusive``), with the distance.  ``on`` adds equality keys present on both sides
+    (for example a day); other column names of the two sides must not clash."""
     size = max(lat_span_deg(max_km) * 1.0001, 1e-6)
     dlat = lat_span_deg(max_km)
     lat, lon = F.col(left_lat), F.col(left_lon)
@@ -47,7 +49,7 @@ def pairs_within_km(left: DataFrame, right: DataFrame, max_km: float,
                .withColumn("_clon", F.explode(_cells(lon - dlon, lon + dlon, size))))
     r_cells = (right.withColumn("_clat", _point_cell(F.col(right_lat), size))
                .withColumn("_clon", _point_cell(F.col(right_lon), size)))
-    joined = l_cells.join(r_cells, ["_clat", "_clon"], "inner").drop("_clat", "_clon")
+    joined = l_cells.join(r_cells, [*on, "_clat", "_clon"], "inner").drop("_clat", "_clon")
     d = haversine_km(left_lat, left_lon, right_lat, right_lon)
     cond = (F.col(distance_col) <= max_km) if inclusive else (F.col(distance_col) < max_km)
     return joined.withColumn(distance_col, d).where(cond)
