@@ -38,6 +38,11 @@ def _strip(text: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
+def expand(text: str) -> str:
+    """Resolve ``/*@name*/`` references of a statement against the library's oracles."""
+    return _expand(text, _raw())
+
+
 def all_sql() -> dict[str, str]:
     raw = _raw()
     return {name: _expand(text, raw) for name, text in raw.items()}
