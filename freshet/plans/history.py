@@ -90,3 +90,41 @@ def discharge_history_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible daily discharge of each request's water year, summarized."""
     t = Tables(spark, data_dir)
     return discharge_history_of(t.forecast_requests, t.daily_discharge)
+
+
+def _range(n: int):
+    """Registry entry: max - min of the non-null values in positions 1..n."""
+    def agg(v, pos, _next):
+        inside = F.when(pos <= n, v)
+        return F.max(inside) - F.min(inside)
+    return agg
+
+
+# An example user registry: built-in specs plus a custom aggregate.
+EXAMPLE_REGISTRY = {
+    "last": ("last",),
+    "max3": ("max", 3),
+    "mean6": ("mean", 6),
+    "std6": ("std", 6),
+    "ewm3": ("ewm", 3),
+    "count6": ("count", 6),
+    "autocorr1": ("autocorr", 1),
+    "range6": _range(6),
+}
+
+
+def registry_features_of(requests: DataFrame, flow: DataFrame, registry=None,
+                         max_rows: int = 100) -> DataFrame:
+    """User-registry summaries of the visible monthly volume history per request."""
+    registry = registry or EXAMPLE_REGISTRY
+    hist = visible_flow(requests, flow)
+    return last_rows_features(
+        hist, ["site_id", "issue_date"],
+        [F.col("year").desc(), F.col("month").desc(), F.col("volume").desc_nulls_last()],
+        {"volume": "volume"}, registry=registry, max_rows=max_rows)
+
+
+def timeseries_feature_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example registry applied to each request's visible monthly volumes."""
+    t = Tables(spark, data_dir)
+    return registry_features_of(t.forecast_requests, t.monthly_flow)
