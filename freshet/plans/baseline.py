@@ -8,9 +8,10 @@ standard deviation of the visible volumes times z(0.9).  Sites without any visib
 fall back to the mean and standard deviation of their historical seasonal volumes.
 
 Each site-year's months are gathered once into a short array (at most the months of one
-water year), the requests join it on (site_id, forecast_year), and spine, fill, smoothing
-and sums are evaluated in-row with higher-order functions: one exchange per input table
-and none after the join.
+water year), the requests join it on (site_id, forecast_year), and fill, smoothing and the
+season sum are evaluated in-row by one pass of ``aggregate`` over the month spine (the EWM
+by its recurrence, not by re-summing): one exchange per input table and none after the
+join.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.dates import month_start
 from freshet.functions.losses import Z80
-from freshet.operators.months import (adjusted_ewm, array_std, array_sum, fill_month_spine,
-                                      forward_fill, series_arrays)
+from freshet.operators.months import array_std, fill_month_spine, one_month
 from freshet.plans.spine import distinct_requests
 from freshet.tables import Tables
 
@@ -60,19 +60,36 @@ def moving_average_forecast_of(requests: DataFrame, flow: DataFrame, targets: Da
     issue_month = F.trunc("issue_date", "month")
     vis = F.filter(F.coalesce("entries", F.array().cast("array<struct<m:date,v:double>>")),
                    lambda e: e["m"] < issue_month)
-    first = F.array_min(F.transform(vis, lambda e: e["m"]))
     season_lo = F.make_date("forecast_year", "season_start_month", F.lit(1))
     season_hi = F.make_date("forecast_year", "season_end_month", F.lit(1))
-    spine, vals = series_arrays(vis, first, season_hi)
-    s = (base.withColumn("_spine", spine).withColumn("_vals", vals)
-         .withColumn("_n_obs", F.size(F.filter(vis, lambda e: e["v"].isNotNull()))))
-    ewm = adjusted_ewm(forward_fill(F.col("_vals")), EWM_ALPHA)
-    pred = F.zip_with("_vals", ewm, lambda v, e: F.coalesce(v, e))
-    in_season = F.zip_with("_spine", pred, lambda m, p: F.when(
-        (m >= season_lo) & (m <= season_hi), p))
-    observed = F.transform(F.filter(vis, lambda e: e["v"].isNotNull()), lambda e: e["v"])
+    first = F.array_min(F.transform("_vis", lambda e: e["m"]))
+    spine = F.when(first <= season_hi, F.sequence(first, season_hi, one_month())) \
+        .otherwise(F.array().cast("array<date>"))
+    s = (base.withColumn("_vis", vis)
+         .withColumn("_values", F.map_from_entries("_vis"))
+         .withColumn("_observed", F.transform(F.filter("_vis", lambda e: e["v"].isNotNull()),
+                                              lambda e: e["v"]))
+         .withColumn("_n_obs", F.size("_observed")))
+    observed = F.col("_observed")
+    beta = 1.0 - EWM_ALPHA
+
+    def step(acc, m):
+        # one pass over the spine: forward fill, adjusted EWM recurrence (nulls keep their
+        # position: weights decay, nothing is added) and the season sum of the estimates
+        v = F.element_at(F.col("_values"), m)
+        filled = F.coalesce(v, acc["last"])
+        num = beta * acc["num"] + F.coalesce(filled, F.lit(0.0))
+        den = beta * acc["den"] + F.when(filled.isNull(), F.lit(0.0)).otherwise(F.lit(1.0))
+        est = F.coalesce(v, F.try_divide(num, den))
+        add = F.when((m >= season_lo) & (m <= season_hi), F.coalesce(est, F.lit(0.0))) \
+            .otherwise(F.lit(0.0))
+        return F.struct(filled.alias("last"), num.alias("num"), den.alias("den"),
+                        (acc["total"] + add).alias("total"))
+
+    zero = F.struct(F.lit(None).cast("double").alias("last"), F.lit(0.0).alias("num"),
+                    F.lit(0.0).alias("den"), F.lit(0.0).alias("total"))
     months = (F.col("season_end_month") - F.col("season_start_month") + 1).cast("double")
-    s = (s.withColumn("_v50", array_sum(in_season))
+    s = (s.withColumn("_v50", F.aggregate(spine, zero, step)["total"])
          .withColumn("_width", months * array_std(observed) * z))
     has_obs = F.col("_n_obs") > 0
     v50 = F.when(has_obs, F.col("_v50")).otherwise(F.col("fb_mean"))
