@@ -19,7 +19,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, d).monthly_flow`` is the scan of that table."""
+    """Lazy accessor: ``Tables(spark, d).monthly_flow`` is the scan of that table.
+
+    Each table is opened once per accessor (file listing and footer reads happen on first
+    use); DataFrames are immutable, so every job that shares the accessor shares the scan.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -28,4 +32,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
             raise AttributeError(name)
-        return load(self.spark, self.data_dir, name)
+        df = load(self.spark, self.data_dir, name)
+        setattr(self, name, df)
+        return df
