@@ -30,17 +30,29 @@ def visible_flow(requests: DataFrame, flow: DataFrame) -> DataFrame:
 
 def volume_history_of(requests: DataFrame, flow: DataFrame, max_rows: int = 100,
                       registry=VOLUME_HISTORY_REGISTRY) -> DataFrame:
-    """Last-row summaries of the visible monthly volume history, one row per request."""
-    hist = visible_flow(requests, flow)
+    """Last-row summaries of the visible monthly volume history, one row per request.
+
+    The history of a request is the site's distinct rows of the forecast year except
+    those of the issue year from the issue month on.  It depends on (site, forecast year,
+    issue month) only, so the summaries are computed once per such month -- the four
+    issue days of a month share them -- and joined back to the requests.
+    """
+    reqs = distinct_requests(requests).select("site_id", "issue_date", "forecast_year",
+                                              "issue_month")
+    months = reqs.select("site_id", "forecast_year", "issue_month").distinct()
+    rows = flow.select("site_id", "forecast_year", "year", "month", "volume").distinct()
+    hist = (months.join(rows, ["site_id", "forecast_year"], "inner")
+            .where(~((F.col("year") == F.col("forecast_year"))
+                     & (F.col("month") >= F.col("issue_month")))))
+    month_keys = ["site_id", "forecast_year", "issue_month"]
     feats = last_rows_features(
-        hist, ["site_id", "issue_date"],
+        hist, month_keys,
         [F.col("year").desc(), F.col("month").desc(), F.col("volume").desc_nulls_last()],
         {"volume": "volume"}, registry=registry, max_rows=max_rows)
     renamed = [F.col(f"volume_{s}").alias(s if s != "last" else "volume_last")
                for s in registry]
-    feats = feats.select("site_id", "issue_date", *renamed)
-    reqs = distinct_requests(requests).select("site_id", "issue_date")
-    out = reqs.join(feats, ["site_id", "issue_date"], "left")
+    out = (reqs.join(feats, month_keys, "left")
+           .select("site_id", "issue_date", *renamed))
     if "count7" in registry:
         out = out.withColumn("count7", F.coalesce(F.col("count7"), F.lit(0)).cast("long"))
     return out

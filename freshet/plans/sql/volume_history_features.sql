@@ -6,7 +6,7 @@ h AS (
          row_number() OVER (PARTITION BY r.site_id, r.issue_date
                             ORDER BY f.year DESC, f.month DESC, f.volume DESC NULLS LAST) AS pos
   FROM r JOIN f ON f.site_id = r.site_id AND f.forecast_year = year(r.issue_date)
-  WHERE make_date(f.year, f.month, 1) < date_trunc('month', r.issue_date)),
+  WHERE NOT (f.year = year(r.issue_date) AND f.month >= month(r.issue_date))),
 k AS (SELECT * FROM h WHERE pos <= 100),
 p AS (SELECT a.site_id, a.issue_date, a.v AS x, b.v AS y
       FROM k a JOIN k b ON a.site_id = b.site_id AND a.issue_date = b.issue_date

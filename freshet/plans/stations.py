@@ -100,7 +100,10 @@ def snow_features_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
                   .drop("basin_outline", "station_lat", "station_lon"))
         group_cols = ["station_group"]
     req_st = reqs.join(chosen, "site_id", "inner")
-    means = snow_window_means(req_st, clean_snow_daily(snow_raw))
+    # only stations some site chose are read past the scan: the semi-join sits before
+    # the de-duplication shuffle (the chosen set is catalog-sized)
+    used = chosen.select("station_id").distinct()
+    means = snow_window_means(req_st, clean_snow_daily(snow_raw, used))
     feats = (req_st.join(means, ["station_id", "issue_date"], "inner")
              .groupBy("site_id", "issue_date", *group_cols).agg(
                  *[idw(F.col(c), F.col("distance_km")).alias(o)
@@ -132,7 +135,11 @@ def sensor_features_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
         .select("site_id", "station_id", "distance_km")
     req_st = reqs.join(cand, "site_id", "inner")
     keys = req_st.select("station_id", "issue_date").distinct()
-    readings = reading_days(clean_readings(sensor_raw)).where(F.col("value").isNotNull()) \
+    # readings of candidate stations only, before the newest-arrival shuffle; every
+    # repeat of a reading key has the same station, so the choice per key is unchanged
+    used = cand.select("station_id").distinct()
+    raw = sensor_raw.join(used, "station_id", "left_semi")
+    readings = reading_days(clean_readings(raw)).where(F.col("value").isNotNull()) \
         .select("station_id", "sensor_num", "sensor_type", "date", "value")
     win = window_days(keys, "issue_date", days).join(readings, ["station_id", "date"], "inner")
     grp = Window.partitionBy("station_id", "sensor_num", "issue_date")
@@ -162,7 +169,8 @@ def asof_reading_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
     reqs = distinct_requests(requests).select("site_id", "issue_date")
     nearest = nearest_stations_of(sites, meta, 1, max_km, network).select("site_id", "station_id")
     left = reqs.join(nearest, "site_id", "inner")
-    readings = clean_readings(sensor_raw).where(F.col("sensor_num") == sensor_num).dropna()
+    raw = sensor_raw.join(nearest.select("station_id").distinct(), "station_id", "left_semi")
+    readings = clean_readings(raw).where(F.col("sensor_num") == sensor_num).dropna()
     # strictly before midnight UTC of the issue day == UTC day before the issue day, so the
     # right side first shrinks to the newest reading per station and day
     daily = newest_per_period(reading_days(readings), ["station_id"], "obs_time",

@@ -31,13 +31,18 @@ def fy_from_file(path_col: str = "station_file"):
     return F.regexp_extract(F.col(path_col), r"FY(\d+)", 1).cast("int")
 
 
-def clean_snow_daily(raw: DataFrame) -> DataFrame:
-    """Typed rows, one per (station_id, date); exact repeats collapse first."""
+def clean_snow_daily(raw: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+    """Typed rows, one per (station_id, date); exact repeats collapse first.
+
+    ``stations`` (a ``station_id`` column) keeps only those stations, before the
+    de-duplication shuffle."""
     present = set(raw.columns)
     values = [(F.nanvl(F.col(c).cast("double"), F.lit(None)) if c in present
                else F.lit(None).cast("double")).alias(c) for c in READING_COLUMNS]
     typed = raw.select(station_from_file().alias("station_id"), fy_from_file().alias("fy"),
                        F.col("date").cast("date").alias("date"), *values)
+    if stations is not None:
+        typed = typed.join(stations.select("station_id"), "station_id", "left_semi")
     return typed.dropDuplicates(["station_id", "date"]).select(*SNOW_COLUMNS)
 
 
