@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from freshet.functions.numeric import clamp
+
 # Earth radius used for all great-circle distances, in km.
 EARTH_RADIUS_KM = 6367.3
 
@@ -31,7 +33,7 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     dphi = p2 - p1
     dlmb = F.radians(col(lon2)) - F.radians(col(lon1))
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2.0 * radius_km * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    return 2.0 * radius_km * F.asin(F.sqrt(clamp(h, hi=1.0)))
 
 
 def haversine_km_py(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> float:
@@ -100,7 +102,7 @@ class ConicProjection:
         if self.kind == "albers":
             q = (1 - e * e) * (s / (1 - e * e * s * s)
                                - F.ln((1 - e * s) / (1 + e * s)) / (2 * e))
-            rho = self.a * F.sqrt(F.greatest(F.lit(0.0), k - n * q)) / n
+            rho = self.a * F.sqrt(clamp(k - n * q, lo=0.0)) / n
         else:
             t = F.tan(math.pi / 4 - phi / 2) / F.pow((1 - e * s) / (1 + e * s), e / 2)
             rho = self.a * k * F.pow(t, n)
@@ -144,6 +146,6 @@ def lon_span_deg(lat, radius_km: float, radius: float = EARTH_RADIUS_KM) -> Colu
     """
     d = radius_km / radius
     cos_lat = F.cos(F.radians(col(lat)))
-    ratio = F.lit(math.sin(d)) / F.greatest(cos_lat, F.lit(1e-12))
+    ratio = F.lit(math.sin(d)) / clamp(cos_lat, lo=1e-12)
     return F.when((F.abs(col(lat)) + math.degrees(d)) >= 90.0, F.lit(180.0)) \
-        .otherwise(F.degrees(F.asin(F.least(F.lit(1.0), ratio))))
+        .otherwise(F.degrees(F.asin(clamp(ratio, hi=1.0))))

@@ -29,3 +29,15 @@ def number_from_text(c) -> Column:
 def safe_div(num, den) -> Column:
     """num / den, null when den is null or zero (no ANSI error)."""
     return F.try_divide(col(num), col(den))
+
+
+def clamp(c, lo: float | None = None, hi: float | None = None) -> Column:
+    """``c`` limited to [lo, hi]; a null stays null (``least``/``greatest`` skip nulls,
+    so a clamp written with them turns a missing value into a bound)."""
+    x = col(c)
+    out = x
+    if hi is not None:
+        out = F.when(x > F.lit(hi), F.lit(hi)).otherwise(out)
+    if lo is not None:
+        out = F.when(x < F.lit(lo), F.lit(lo)).otherwise(out)
+    return out

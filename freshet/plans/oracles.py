@@ -2,6 +2,8 @@
 
 Each ``sql/<job>.sql`` file holds one SELECT over the raw tables (registered as views under
 their table names).  They are test oracles: the Spark jobs must return the same rows.
+Files whose name starts with ``_`` are shared parts that other statements include; they
+state no job of their own.
 """
 
 from __future__ import annotations
@@ -45,4 +47,4 @@ def expand(text: str) -> str:
 
 def all_sql() -> dict[str, str]:
     raw = _raw()
-    return {name: _expand(text, raw) for name, text in raw.items()}
+    return {name: _expand(text, raw) for name, text in raw.items() if not name.startswith("_")}
