@@ -83,8 +83,11 @@ def station_basin_links_of(sites: DataFrame, meta: DataFrame,
     their buffered bounding box."""
     dlat, dlon = buffer_margin_deg(buffer_m / 1000.0)
     cell = 1.0
-    sc = with_bbox_cells(sites.select("site_id", "basin_outline"), "basin_outline", cell,
-                         dlat, dlon).select("site_id", "basin_outline", "_clat", "_clon")
+    # the outline is projected once per site, before its rows fan out to cells and pairs
+    outlines = sites.select("site_id", "basin_outline").withColumn(
+        "_ring_xy", project_ring(F.col("basin_outline")))
+    sc = with_bbox_cells(outlines, "basin_outline", cell, dlat, dlon) \
+        .select("site_id", "basin_outline", "_ring_xy", "_clat", "_clon")
     st = station_points(meta).select(
         "station_id", "station_lat", "station_lon",
         F.floor(F.col("station_lat") / cell).cast("long").alias("_clat"),
@@ -93,7 +96,7 @@ def station_basin_links_of(sites: DataFrame, meta: DataFrame,
     ring = F.col("basin_outline")
     inside = point_inside_or_on(ring, F.col("station_lon"), F.col("station_lat"))
     sx, sy = lambert_xy(F.col("station_lat"), F.col("station_lon"))
-    near = distance_to_ring(project_ring(ring), sx, sy) <= buffer_m
+    near = distance_to_ring(F.col("_ring_xy"), sx, sy) <= buffer_m
     return (cand.withColumn("in_basin", inside)
             .where(F.col("in_basin") | near)
             .groupBy("site_id", "station_id").agg(F.max("in_basin").alias("in_basin")))
