@@ -103,3 +103,34 @@ def test_approx_distinct_stations_error(spark, which, request):
     rel = (m["n_stations"] - m["exact"]).abs() / m["exact"]
     assert (rel <= 0.05).mean() >= 0.95
     assert math.isfinite(rel.max())
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_inverse_normalization_returns_volume(spark, which, request):
+    d = request.getfixturevalue(which)
+    rows = training.normalization_rows(Tables(spark, d)).select("site_id", "issue_date",
+                                                                 "volume").toPandas()
+    got = training.inverse_normalization(spark, d).toPandas()
+    m = got.merge(rows, on=["site_id", "issue_date"])
+    assert len(m) == len(got) == len(rows) > 0
+    for pred, vol in zip(m["pred"], m["volume"]):
+        assert len(pred) == 3
+        if pred[0] is not None and not np.isnan(pred[0]):
+            np.testing.assert_allclose(np.asarray(pred, dtype=float), vol, rtol=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_fold_ensemble_weights_sum_to_one(spark, which, request):
+    from freshet.plans import scoring
+    d = request.getfixturevalue(which)
+    w = scoring.fold_ensemble_weights(spark, d).toPandas()
+    assert set(w["family"]) == {"a", "b"} and (w["fold_weight"] > 0).all()
+    np.testing.assert_allclose(w.groupby("family")["fold_weight"].sum().to_numpy(), 1.0)
+    assert w["total_weight"].sum() == pytest.approx(1.0)
+    fam = w.groupby("family")["total_weight"].sum()
+    assert fam["a"] == pytest.approx(5 / 6) and fam["b"] == pytest.approx(1 / 6)
+    # within a family, weights are inversely proportional to the fold errors: family b's
+    # errors are a's times 1.1, so both families carry the same fold weights
+    a = w[w.family == "a"].set_index("fold")["fold_weight"]
+    b = w[w.family == "b"].set_index("fold")["fold_weight"]
+    np.testing.assert_allclose(a.sort_index().to_numpy(), b.sort_index().to_numpy())
