@@ -51,8 +51,12 @@ def site_year_months(flow: DataFrame) -> DataFrame:
 def moving_average_forecast_of(requests: DataFrame, flow: DataFrame, targets: DataFrame,
                                sites: DataFrame, z: float = Z80) -> DataFrame:
     reqs = distinct_requests(requests).select("site_id", "issue_date", "forecast_year")
-    season = sites.select("site_id", "season_start_month", "season_end_month")
-    base = (reqs.join(season, "site_id", "inner")
+    # requests are the preserved side of a left join (kept to sites that exist by the
+    # marker), so only the site table can become a broadcast build side and the in-row
+    # forecast work stays spread over the request partitions
+    season = sites.select("site_id", "season_start_month", "season_end_month",
+                          F.lit(True).alias("_site"))
+    base = (reqs.join(season, "site_id", "left").where(F.col("_site").isNotNull())
             .join(site_year_months(flow), ["site_id", "forecast_year"], "left")
             .join(fallback_stats_of(targets).select("site_id", F.col("mean").alias("fb_mean"),
                                                     F.col("std").alias("fb_std")),
