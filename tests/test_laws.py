@@ -134,3 +134,25 @@ def test_fold_ensemble_weights_sum_to_one(spark, which, request):
     a = w[w.family == "a"].set_index("fold")["fold_weight"]
     b = w[w.family == "b"].set_index("fold")["fold_weight"]
     np.testing.assert_allclose(a.sort_index().to_numpy(), b.sort_index().to_numpy())
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_basin_split_agrees_with_all_stations(spark, which, request):
+    from freshet.plans import stations
+    d = request.getfixturevalue(which)
+    whole = stations.snow_station_features(spark, d).toPandas()
+    split = stations.snow_station_features_by_basin(spark, d).toPandas()
+    key = ["site_id", "issue_date"]
+    assert set(split["station_group"]) <= {"in_basin", "out_basin"}
+    assert not split.duplicated(key + ["station_group"]).any()
+    # every station is in exactly one group: counts add up to the whole
+    n = split.groupby(key)["n_stations"].sum().rename("n_split").reset_index()
+    m = whole.merge(n, on=key, how="inner")
+    assert (m["n_split"] == m["n_stations"]).all()
+    # requests with one group only: the group's means are the whole means
+    one = split.groupby(key).filter(lambda g: len(g) == 1)
+    j = one.merge(whole, on=key, suffixes=("_g", "_w"))
+    assert len(j) > 0
+    for c in ("wteq_mean", "snwd_mean", "prec_mean", "tmax_mean", "tmin_mean", "tavg_mean"):
+        np.testing.assert_allclose(j[f"{c}_g"].astype(float), j[f"{c}_w"].astype(float),
+                                   rtol=1e-9, equal_nan=True, err_msg=c)
