@@ -12,7 +12,7 @@ MJO; the middle month of a 3-month season for ONI).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.tables import Tables
