@@ -9,11 +9,14 @@ its raw rows in one task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import in_fy_window, utc_date, water_year
 from freshet.functions.numeric import null_if_sentinel
+from freshet.session import new_work_path
 from freshet.tables import Tables
 
 MISSING = -9999.0
@@ -64,6 +67,17 @@ def write_readings(readings: DataFrame, table_path: str, quarantine_path: str) -
      .write.mode("overwrite").partitionBy("fy").parquet(quarantine_path))
 
 
-def ingest_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean readings: unique key, newest arrival wins, -9999 as null, fy and window flag."""
-    return clean_readings(Tables(spark, data_dir).sensor_obs)
+def ingest_sensor_readings(spark: SparkSession, data_dir: str,
+                           out_path: str | None = None) -> DataFrame:
+    """Clean readings: unique key, newest arrival wins, -9999 as null, fy and window flag.
+
+    The in-window readings are written partitioned by (fy, station_id) and the others to a
+    quarantine table, both under ``out_path`` (default: a fresh folder in the shared
+    folder); the result is the union of the two tables as stored, read with the explicit
+    schema so partition values are never re-typed by inference."""
+    readings = clean_readings(Tables(spark, data_dir).sensor_obs)
+    base = out_path or new_work_path(spark, "sensor-readings")
+    table, quarantine = os.path.join(base, "readings"), os.path.join(base, "quarantine")
+    write_readings(readings, table, quarantine)
+    read = lambda path: spark.read.schema(readings.schema).parquet(path)
+    return read(table).unionByName(read(quarantine)).select(*READING_COLUMNS)

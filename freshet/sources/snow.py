@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freshet.session import new_work_path
 from freshet.tables import Tables
 
 READING_COLUMNS = ("wteq_daily", "snwd_daily", "prec_daily", "tmax_daily", "tmin_daily",
@@ -73,6 +74,11 @@ def write_snow_daily(snow: DataFrame, table_path: str) -> None:
     snow.hint("rebalance", "fy").write.mode("overwrite").partitionBy("fy").parquet(table_path)
 
 
-def ingest_snow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed daily snow readings with station id and water year from the file name."""
-    return clean_snow_daily(Tables(spark, data_dir).snow_daily)
+def ingest_snow_daily(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Typed daily snow readings with station id and water year from the file name,
+    written partitioned by fy under ``out_path`` (default: a fresh folder in the shared
+    folder) and returned as stored, read with the explicit schema."""
+    snow = clean_snow_daily(Tables(spark, data_dir).snow_daily)
+    path = out_path or new_work_path(spark, "snow-daily")
+    write_snow_daily(snow, path)
+    return spark.read.schema(snow.schema).parquet(path).select(*SNOW_COLUMNS)
