@@ -23,6 +23,7 @@ from freshet.functions.dates import month_start
 from freshet.functions.losses import Z80
 from freshet.operators.months import array_std, fill_month_spine, one_month
 from freshet.plans.spine import distinct_requests
+from freshet.session import new_work_path
 from freshet.tables import Tables
 
 EWM_ALPHA = 2.0 / 3.0
@@ -110,11 +111,23 @@ def month_spine_fill_of(flow: DataFrame) -> DataFrame:
         .select("site_id", "month_start", "volume", "filled")
 
 
-def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline quantile forecast (0.1, 0.5, 0.9) for every distinct request."""
+SUBMISSION_SCHEMA = ("site_id string, issue_date date, volume_10 double, volume_50 double, "
+                     "volume_90 double")
+
+
+def moving_average_forecast(spark: SparkSession, data_dir: str,
+                            out_path: str | None = None) -> DataFrame:
+    """Baseline quantile forecast (0.1, 0.5, 0.9) for every distinct request, written as
+    the CSV submission (with header) under ``out_path`` (default: a fresh folder in the
+    shared folder) and returned as written.  The write fails if any forecast is null or
+    not finite."""
+    from freshet.plans.scoring import write_submission
     t = Tables(spark, data_dir)
-    return moving_average_forecast_of(t.forecast_requests, t.monthly_flow,
-                                      t.seasonal_volume, t.river_sites)
+    fc = moving_average_forecast_of(t.forecast_requests, t.monthly_flow,
+                                    t.seasonal_volume, t.river_sites)
+    path = out_path or new_work_path(spark, "baseline-submission")
+    write_submission(fc, path)
+    return spark.read.schema(SUBMISSION_SCHEMA).option("header", True).csv(path)
 
 
 def site_fallback_stats(spark: SparkSession, data_dir: str) -> DataFrame:

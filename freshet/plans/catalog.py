@@ -19,6 +19,7 @@ from freshet.operators.spatial import (buffer_margin_deg, distance_to_ring, pair
 from freshet.plans.spine import domain_sites
 from freshet.sources.bulletins import parse_division_lines
 from freshet.sources.stations import station_catalog_of
+from freshet.session import new_work_path
 from freshet.tables import Tables
 
 DIVISION_RADIUS_KM = 300.0
@@ -121,10 +122,16 @@ def station_fy_units(meta: DataFrame, years: tuple[int, int] = FY_RANGE) -> Data
                     fy_start("fy").alias("fy_start"), fy_end("fy").alias("fy_end")))
 
 
-def build_site_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domain sites with nearby climate divisions and divisions overlapping the basin."""
+def build_site_catalog(spark: SparkSession, data_dir: str,
+                       out_path: str | None = None) -> DataFrame:
+    """Domain sites with nearby climate divisions and divisions overlapping the basin,
+    persisted under ``out_path`` (default: a fresh folder in the shared folder) and
+    returned as stored, so feature jobs reuse it instead of redoing the geometry."""
     t = Tables(spark, data_dir)
-    return site_catalog_of(t.river_sites, t.bulletin_lines, t.climate_divisions)
+    catalog = site_catalog_of(t.river_sites, t.bulletin_lines, t.climate_divisions)
+    path = out_path or new_work_path(spark, "site-catalog")
+    write_site_catalog(catalog, path)
+    return spark.read.schema(catalog.schema).parquet(path)
 
 
 def site_division_assignment(spark: SparkSession, data_dir: str,

@@ -208,10 +208,19 @@ def model_output_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_output_mean_of(a.unionByName(b))
 
 
+def failing_unless_ok(check: DataFrame) -> DataFrame:
+    """The check row, failing the job while it is computed when ``ok`` is false."""
+    msg = F.concat(F.lit("submission check failed: missing="), F.col("n_missing").cast("string"),
+                   F.lit(" invalid="), F.col("n_invalid").cast("string"),
+                   F.lit(" extra="), F.col("n_extra").cast("string"))
+    return check.withColumn("ok", F.when(F.col("ok"), F.col("ok")).otherwise(F.raise_error(msg)))
+
+
 def forecast_submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage and validity of the baseline forecasts against the requests."""
+    """Coverage and validity of the baseline forecasts against the requests; the job fails
+    when the submission is not complete and valid."""
     t = Tables(spark, data_dir)
-    return submission_check_of(t.forecast_requests, baseline(t))
+    return failing_unless_ok(submission_check_of(t.forecast_requests, baseline(t)))
 
 
 def fold_ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
