@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.session import ensure_checkpoint_dir
+from freshet.session import ensure_checkpoint_dir, new_work_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +20,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like ``saved``, but as Parquet, which takes less room for large tables."""
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def packed(df: DataFrame, **keys: str) -> DataFrame:
     """The rows of ``df`` as one struct column ``row`` beside the given key columns.
 

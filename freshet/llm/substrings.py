@@ -8,18 +8,28 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import saved, table
+from freshet.llm.common import stored, table
 
-SEED_WORDS = 12
+SEED_WORDS = 8
 BASE = 0x9E3779B97F4A7C15                 # odd, so it has an inverse modulo 2**64
 AT_ONCE = 1 << 19                         # words hashed together; positions take 20 bits
 KNOWN_WORDS = 1_000_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def pack(text: str | None) -> bytes | None:
+    """A text as it is moved between tasks."""
+    return None if text is None else zstandard.compress(text.encode(), 1)
+
+
+def unpack(packed_text: bytes | None) -> str | None:
+    return None if packed_text is None else zstandard.decompress(packed_text).decode()
+
+
 class WordHashes(dict):
     """XXH64 of words, remembered up to ``KNOWN_WORDS`` of them."""
 
@@ -127,21 +137,22 @@ def _find_seeds(window: int):
 
 def _window_hashes(window: int):
     """Hash every window of the listed runs of each text."""
-    columns = ["doc_id", "text_key", "start", "seed", "hash"]
+    columns = ["doc_id", "text_key", "start", "hash"]
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, found, size = Hasher(), [], 0
         for batch in batches:
-            for doc_id, key, text, runs in zip(batch["doc_id"], batch["text_key"], batch["text"],
-                                               batch["runs"]):
-                words = text.encode().split()
+            for doc_id, key, packed_text, runs in zip(batch["doc_id"], batch["text_key"], batch["packed"],
+                                                      batch["runs"]):
+                if runs is None:
+                    continue
+                words = unpack(packed_text).encode().split()
                 for run in runs:
                     begin, count = run["start"], run["count"]
                     prefix = hasher.prefix(words[begin:begin + count + window - 1])
                     at = np.arange(count)
                     hashes = hasher.sequence(prefix, at, at + window).view(np.int64)
-                    found.append(np.stack([np.full(count, doc_id), np.full(count, key), begin + at,
-                                           np.full(count, run["seed"]), hashes]))
+                    found.append(np.stack([np.full(count, int(doc_id)), np.full(count, key), begin + at, hashes]))
                     size += count
                 if size > AT_ONCE:
                     yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=columns)
@@ -151,12 +162,12 @@ def _window_hashes(window: int):
     return extend
 
 
-def repeated_ranges(docs: DataFrame, window: int = 50) -> tuple[DataFrame, DataFrame]:
+def repeated_ranges(docs: DataFrame, texts: DataFrame, window: int = 50) -> DataFrame:
     """Word ranges of each document that repeat a document with a smaller id.
 
-    ``docs`` has ``doc_id``, ``text_key`` and ``text``.  Returns two tables of ``doc_id``,
-    ``text_key``, ``start``, ``end`` (in words, end excluded) whose union covers exactly the
-    words of all windows that also start in a document with a smaller id.
+    ``docs`` has ``doc_id``, ``text_key`` and ``text``; ``texts`` the same rows with the text packed.
+    Returns ``doc_id``, ``text_key``, ``start`` and ``end`` (in words, end excluded); the ranges cover
+    exactly the words of all windows that also start in a document with a smaller id.
 
     Seeds join the documents: a run is a stretch of neighbouring windows with one seed.  Runs
     that are equal over their whole length match as they are, so the inside of a passage costs
@@ -165,31 +176,29 @@ def repeated_ranges(docs: DataFrame, window: int = 50) -> tuple[DataFrame, DataF
     case documents are compared with the smallest id that has the same words, by a grouped
     minimum, so a passage in n documents makes n rows and not n * n pairs.
     """
-    runs = docs.where("doc_id is not null").select("doc_id", "text_key", "text").mapInPandas(
-        _find_seeds(window), "doc_id long, text_key long, start long, count long, seed long, "
-                             "whole long")
-    runs = saved(runs)
+    runs = stored(docs.where("doc_id is not null").select("doc_id", "text_key", "text").mapInPandas(
+        _find_seeds(window), "doc_id long, text_key long, start int, count int, seed long, "
+                             "whole long"), "runs")
+    # most seeds occur in one document only
+    shared = (runs.groupBy("seed").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
+              .where("lo < hi").select("seed"))
+    runs = stored(runs.join(shared, "seed", "left_semi"), "shared-runs")
     same = ["seed", "whole", "count"]
-    first = runs.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    # seeds of one document only have nothing to extend to
-    contested = (first.groupBy("seed").agg(F.min("first_id").alias("lo"), F.count("*").alias("kinds"),
-                                           F.max("first_id").alias("hi"))
-                 .where("kinds > 1 and lo < hi").select("seed", "lo"))
-    known = runs.join(first, same)
+    first = stored(runs.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "first-runs")
+    differing = (first.groupBy("seed").agg(F.min("first_id").alias("lo"), F.max("first_id").alias("hi"))
+                 .where("lo < hi").select("seed", F.lit(True).alias("differs")))
+    known = runs.join(first.join(differing, "seed", "left"), same)
     whole = known.where("doc_id > first_id").select(
         "doc_id", "text_key", "start", (F.col("start") + F.col("count") + window - 1).alias("end"))
-    open_runs = (known.where("doc_id = first_id").join(contested, "seed")
-                 .groupBy("doc_id", "text_key")
+    unsettled = (known.where("doc_id = first_id and differs").groupBy("doc_id", "text_key")
                  .agg(F.collect_list(F.struct("start", "count", "seed")).alias("runs")))
-    windows = saved(docs.select("doc_id", "text_key", "text")
-                    .join(open_runs, ["doc_id", "text_key"])
-                    .select("doc_id", "text_key", "text", "runs")
-                    .mapInPandas(_window_hashes(window), "doc_id long, text_key long, start long, "
-                                                         "seed long, hash long"))
-    lowest = windows.groupBy("seed", "hash").agg(F.min("doc_id").alias("first_id"))
-    extended = windows.join(lowest, ["seed", "hash"]).where("doc_id > first_id").select(
+    windows = texts.join(unsettled, ["doc_id", "text_key"], "left").mapInPandas(
+        _window_hashes(window), "doc_id long, text_key long, start int, hash long")
+    lowest = (windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+              .where("first_id < last_id").select("hash", "first_id"))
+    extended = windows.join(lowest, "hash").where("doc_id > first_id").select(
         "doc_id", "text_key", "start", (F.col("start") + window).alias("end"))
-    return whole, extended
+    return whole.union(extended)
 
 
 def _cut(text: str | None, ranges) -> tuple[str | None, int, int]:
@@ -210,40 +219,44 @@ def _cut(text: str | None, ranges) -> tuple[str | None, int, int]:
     return "".join(kept) + text[at:], len(spans), int(gone.sum())
 
 
-def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text",
+                    others: bool = False) -> DataFrame:
     """Cut every word that lies in a passage known from a document with a smaller id.
 
     A passage is a window of ``window`` consecutive words (parted by ASCII white space, compared
     as they are); longer repeats are covered by their windows.  Windows are judged on the texts
     as given, not on what is left of them.  What stays of a text keeps its own spacing.
 
-    Returns ``doc_id``, ``rest`` (the other columns as a struct), ``text`` (what is left), ``n_words`` and
-    ``n_removed``, one row per input row.  Null texts stay null with no words; texts shorter
+    Returns ``doc_id``, ``text`` (what is left), ``n_words`` and ``n_removed``, one row per input row, and
+    with ``others`` a struct ``rest`` of the other input columns.  Null texts stay null with no words; texts shorter
     than a window, and rows with a null id, are left whole and take nothing from others.  Rows
     with the same id do not take words from each other.  An empty table gives an empty result.
     """
     source = docs.select(docs[id_col].cast("long").alias("doc_id"),
-                         F.xxhash64(docs[text_col]).alias("text_key"),
-                         docs[text_col].alias("text"),
-                         F.struct(*(docs[c] for c in docs.columns if c != text_col)).alias("rest"))
-    whole, extended = repeated_ranges(source, window)
-    ranges = (whole.union(extended).groupBy("doc_id", "text_key")
-              .agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+                         F.xxhash64(docs[text_col]).alias("text_key"), docs[text_col].alias("text"),
+                         *([F.struct(*(docs[c] for c in docs.columns)).dropFields(text_col).alias("rest")]
+                           if others else []))
+
+    @F.pandas_udf("binary")
+    def packed_text(texts: pd.Series) -> pd.Series:
+        return texts.map(pack)
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(t, r) for t, r in zip(texts, found)],
+        return pd.DataFrame([_cut(unpack(t), r) for t, r in zip(texts, found)],
                             columns=["text", "n_words", "n_removed"])
 
-    return (source.join(ranges, ["doc_id", "text_key"], "left")
-            .withColumn("cut", cut("text", "ranges"))
-            .select("doc_id", "rest", "cut.text", "cut.n_words", "cut.n_removed"))
+    # both uses of the texts join them by the same keys, so they are shuffled once
+    texts = source.withColumn("packed", packed_text("text")).drop("text")
+    ranges = (repeated_ranges(source, texts, window).groupBy("doc_id", "text_key")
+              .agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+    return (texts.join(ranges, ["doc_id", "text_key"], "left").withColumn("cut", cut("packed", "ranges"))
+            .select("doc_id", *(["rest"] if others else []), "cut.text", "cut.n_words", "cut.n_removed"))
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """The documents with repeated passages cut out of ``text``, all columns as given."""
-    left = without_repeats(docs, window)
+    left = without_repeats(docs, window, others=True)
     return left.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c)
                          for c in docs.columns))
 
