@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import stored, table
+from freshet.llm.common import saved, stored, table
 
 SEED_WORDS = 8
 BASE = 0x9E3779B97F4A7C15                 # odd, so it has an inverse modulo 2**64
@@ -180,13 +180,13 @@ def repeated_ranges(docs: DataFrame, texts: DataFrame, window: int = 50) -> Data
         _find_seeds(window), "doc_id long, text_key long, start int, count int, seed long, "
                              "whole long"), "runs")
     # most seeds occur in one document only
-    shared = (runs.groupBy("seed").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-              .where("lo < hi").select("seed"))
+    shared = saved(runs.groupBy("seed").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
+                   .where("lo < hi").select("seed"))
     runs = stored(runs.join(shared, "seed", "left_semi"), "shared-runs")
     same = ["seed", "whole", "count"]
     first = stored(runs.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "first-runs")
-    differing = (first.groupBy("seed").agg(F.min("first_id").alias("lo"), F.max("first_id").alias("hi"))
-                 .where("lo < hi").select("seed", F.lit(True).alias("differs")))
+    differing = saved(first.groupBy("seed").agg(F.min("first_id").alias("lo"), F.max("first_id").alias("hi"))
+                      .where("lo < hi").select("seed", F.lit(True).alias("differs")))
     known = runs.join(first.join(differing, "seed", "left"), same)
     whole = known.where("doc_id > first_id").select(
         "doc_id", "text_key", "start", (F.col("start") + F.col("count") + window - 1).alias("end"))
