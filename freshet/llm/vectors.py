@@ -62,7 +62,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, prefix: int = 8, pos
         "grp string, size int, id long, key long, copies long, unit array<double>, near array<int>")
         .withColumn("pivot", F.explode(F.slice("near", 1, posted))))
     keys = ["grp", "size", "pivot"]
-    lengths = lists.groupBy(*keys).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    lengths = saved(lists.groupBy(*keys).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")))
     cells = (lists.join(lengths, keys)
              .withColumn("own", F.pmod("key", "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
