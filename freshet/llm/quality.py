@@ -68,13 +68,14 @@ class NeighbourVote:
     @classmethod
     def fit(cls, found: np.ndarray, labels: list[float], dimensions: int = 48) -> "NeighbourVote":
         """Fit on the terms of each example; axes are the leading singular vectors of these."""
-        weights = (np.log((1 + len(found)) / (1 + (found > 0).sum(axis=0))) + 1).astype(np.float32)
-        found = found * weights
-        _, vectors = np.linalg.eigh(found @ found.T)
-        axes = found.T @ vectors[:, ::-1][:, :dimensions]
-        lengths = np.linalg.norm(axes, axis=0)
-        axes = (axes[:, lengths > 1e-9] / lengths[lengths > 1e-9]).astype(np.float32)
-        return cls(weights, axes, _unit(found @ axes),
+        weights = (np.log((1 + len(found)) / (1 + np.count_nonzero(found, axis=0))) + 1).astype(np.float32)
+        used = np.flatnonzero(found.any(axis=0))
+        found = found[:, used] * weights[used]
+        values, vectors = np.linalg.eigh(found.T @ found)
+        leading = vectors[:, values > 1e-6 * values[-1]][:, ::-1][:, :dimensions]
+        axes = np.zeros((len(weights), leading.shape[1]), np.float32)
+        axes[used] = leading
+        return cls(weights, axes, _unit(found @ leading),
                    np.array(labels, np.float32))
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
@@ -108,8 +109,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = MOST_EXAMPLE
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     texts = (docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"))
              .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text"))
-    found = [(terms(r["text"]).astype(np.float32), r["quality"]) for r in texts.toLocalIterator()]
-    return NeighbourVote.fit(np.stack([f for f, _ in found]), [q for _, q in found]) if found else None
+    found, marks = np.zeros((examples, TERMS + HABITS), np.float32), []
+    for row in texts.toLocalIterator():
+        if len(marks) == len(found):      # only where documents repeat an id
+            found = np.concatenate([found, np.zeros_like(found)])
+        found[len(marks)] = terms(row["text"])
+        marks.append(row["quality"])
+    return NeighbourVote.fit(found[:len(marks)], marks) if marks else None
 
 
 def quality_score(model: NeighbourVote | None, text: Column, block: int = 256) -> Column:
