@@ -96,6 +96,9 @@ def _seeds(hasher: Hasher, words: list[bytes], parts: list[tuple], window: int):
     Every window picks the seed (``SEED_WORDS`` words) with the lowest hash in it, the first of
     equal ones.  The choice depends on the window's words alone, so equal windows in different
     texts pick the same seed.
+
+    In text that is stuck on a few words the same run follows itself again and again; such
+    runs make one row with the number of ``times``.
     """
     prefix = hasher.prefix(words)
     seed = np.arange(len(words) - SEED_WORDS + 1)
@@ -117,9 +120,15 @@ def _seeds(hasher: Hasher, words: list[bytes], parts: list[tuple], window: int):
     count = np.diff(np.concatenate([first, [len(chosen)]]))
     real = part_of[first] >= 0
     first, count = first[real], count[real]
-    which = np.array(parts)[part_of[first]]
-    return (which[:, 0], first - which[:, 1] + which[:, 2], count, grams[chosen[first]],
-            hasher.sequence(prefix, first, first + count + window - 1))
+    part, seeds = part_of[first], grams[chosen[first]]
+    whole = hasher.sequence(prefix, first, first + count + window - 1)
+    again = np.concatenate([[False], np.logical_and.reduce(
+        [x[1:] == x[:-1] for x in (part, count, seeds, whole)])])
+    head = np.flatnonzero(~again)
+    times = np.diff(np.concatenate([head, [len(first)]]))
+    which = np.array(parts)[part[head]]
+    return (which[:, 0], first[head] - which[:, 1] + which[:, 2], count[head], times, seeds[head],
+            whole[head])
 
 
 def _find_seeds(window: int):
@@ -128,16 +137,20 @@ def _find_seeds(window: int):
         for batch in batches:
             ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
             for words, parts in _stretches(batch["text"].tolist(), window):
-                text, start, count, seed, whole = _seeds(hasher, words, parts, window)
+                text, start, count, times, seed, whole = _seeds(hasher, words, parts, window)
                 yield pd.DataFrame({"doc_id": ids[text], "text_key": keys[text], "start": start,
-                                    "count": count, "seed": seed.view(np.int64),
+                                    "count": count, "times": times, "seed": seed.view(np.int64),
                                     "whole": whole.view(np.int64)})
     return find
 
 
 def _window_hashes(window: int):
-    """Hash every window of the listed runs of each text."""
-    columns = ["doc_id", "text_key", "start", "hash"]
+    """Hash every window of the listed runs of each text.
+
+    A window of a run that follows itself comes once, with the end of its last repeat: a run has
+    fewer windows than a window has words, so the repeats leave no gap.
+    """
+    columns = ["doc_id", "text_key", "start", "end", "hash"]
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, found, size = Hasher(), [], 0
@@ -152,7 +165,8 @@ def _window_hashes(window: int):
                     prefix = hasher.prefix(words[begin:begin + count + window - 1])
                     at = np.arange(count)
                     hashes = hasher.sequence(prefix, at, at + window).view(np.int64)
-                    found.append(np.stack([np.full(count, int(doc_id)), np.full(count, key), begin + at, hashes]))
+                    end = begin + at + count * (run["times"] - 1) + window
+                    found.append(np.stack([np.full(count, int(doc_id)), np.full(count, key), begin + at, end, hashes]))
                     size += count
                 if size > AT_ONCE:
                     yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=columns)
@@ -177,8 +191,8 @@ def repeated_ranges(docs: DataFrame, texts: DataFrame, window: int = 50) -> Data
     minimum, so a passage in n documents makes n rows and not n * n pairs.
     """
     runs = stored(docs.where("doc_id is not null").select("doc_id", "text_key", "text").mapInPandas(
-        _find_seeds(window), "doc_id long, text_key long, start int, count int, seed long, "
-                             "whole long"), "runs")
+        _find_seeds(window), "doc_id long, text_key long, start int, count int, times int, "
+                             "seed long, whole long"), "runs")
     # most seeds occur in one document only
     shared = saved(runs.groupBy("seed").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
                    .where("lo < hi").select("seed"))
@@ -189,15 +203,16 @@ def repeated_ranges(docs: DataFrame, texts: DataFrame, window: int = 50) -> Data
                       .where("lo < hi").select("seed", F.lit(True).alias("differs")))
     known = runs.join(first.join(differing, "seed", "left"), same)
     whole = known.where("doc_id > first_id").select(
-        "doc_id", "text_key", "start", (F.col("start") + F.col("count") + window - 1).alias("end"))
+        "doc_id", "text_key", "start",
+        (F.col("start") + F.col("count") * F.col("times") + window - 1).alias("end"))
     unsettled = (known.where("doc_id = first_id and differs").groupBy("doc_id", "text_key")
-                 .agg(F.collect_list(F.struct("start", "count", "seed")).alias("runs")))
+                 .agg(F.collect_list(F.struct("start", "count", "times")).alias("runs")))
     windows = texts.join(unsettled, ["doc_id", "text_key"], "left").mapInPandas(
-        _window_hashes(window), "doc_id long, text_key long, start int, hash long")
+        _window_hashes(window), "doc_id long, text_key long, start int, end int, hash long")
     lowest = (windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
               .where("first_id < last_id").select("hash", "first_id"))
     extended = windows.join(lowest, "hash").where("doc_id > first_id").select(
-        "doc_id", "text_key", "start", (F.col("start") + window).alias("end"))
+        "doc_id", "text_key", "start", "end")
     return whole.union(extended)
 
 

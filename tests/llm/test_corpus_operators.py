@@ -38,17 +38,41 @@ def test_components_of_chains_and_stars(spark):
         k: 50 for k in [*range(51, 60), 99]}
 
 
-def test_passages_match_brute_force(docs, texts):
-    seen, expected = {}, {}
+def without_known_passages(texts):
+    """Words, words removed and words left of each (id, text, ...) row, in order of id."""
+    seen, left = {}, {}
     for doc_id, text, *_ in texts:
         words = (text or "").encode().split()
         gone = set()
         for k in range(len(words) - 49):
             if seen.setdefault(tuple(words[k:k + 50]), doc_id) < doc_id:
                 gone.update(range(k, k + 50))
-        expected[doc_id] = (len(words), len(gone), [w for k, w in enumerate(words) if k not in gone])
+        left[doc_id] = (len(words), len(gone), [w for k, w in enumerate(words) if k not in gone])
+    return left
+
+
+def passages_left(docs):
     found = substrings.without_repeats(docs).where("doc_id is not null").collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, (r.text or "").encode().split()) for r in found} == expected
+    return {r.doc_id: (r.n_words, r.n_removed, (r.text or "").encode().split()) for r in found}
+
+
+def test_passages_of_stuck_text(spark):
+    # texts stuck on a few words, made up for this test
+    rng = random.Random(5)
+    stuck = ["the", "is so", "a b c", " ".join(f"w{k}" for k in range(45)), " ".join(f"v{k}" for k in range(61))]
+    rows = []
+    for doc_id in range(60):
+        parts = []
+        for _ in range(rng.randint(1, 3)):
+            words = (rng.choice(stuck) + " ") * 200
+            at = rng.randint(0, 5)
+            parts += words.split()[at:at + rng.randint(40, 190)] + [f"x{rng.randint(0, 3)}"] * rng.randint(0, 2)
+        rows.append((doc_id, " ".join(parts)))
+    assert passages_left(spark.createDataFrame(rows, "doc_id long, text string")) == without_known_passages(rows)
+
+
+def test_passages_match_brute_force(docs, texts):
+    assert passages_left(docs) == without_known_passages(texts)
     assert substrings.cut_repeated_passages(docs).columns == docs.columns
     assert substrings.without_repeats(docs.limit(0)).count() == 0
 
