@@ -109,6 +109,15 @@ class ConicProjection:
         theta = n * F.radians(col(lon) - self.lon0)
         return rho * F.sin(theta), rho0 - rho * F.cos(theta)
 
+    def parallel_scale(self, lat) -> Column:
+        """Planar length of a unit of ground length along the parallel at ``lat``; an
+        equal-area projection has the inverse of it along the meridian."""
+        n, k, _ = self.constants()
+        e, s = self.e, F.sin(F.radians(col(lat)))
+        q = (1 - e * e) * (s / (1 - e * e * s * s) - F.ln((1 - e * s) / (1 + e * s)) / (2 * e))
+        m = F.cos(F.radians(col(lat))) / F.sqrt(1 - e * e * s * s)
+        return F.sqrt(clamp(k - n * q, lo=0.0)) / m
+
     def project_py(self, lat: float, lon: float) -> tuple[float, float]:
         n, k, rho0 = self.constants()
         phi = math.radians(lat)
@@ -130,6 +139,19 @@ def albers_xy(lat, lon) -> tuple[Column, Column]:
     return CONUS_ALBERS.project(lat, lon)
 
 
+def albers_ground_km(lat, plane_km: float) -> Column:
+    """Great-circle distance that no point within ``plane_km`` of a site on the Albers plane exceeds.
+
+    The plane stretches ground lengths more the further north a site lies.  The bound takes the
+    largest stretch over twice the latitudes that the disc spans, and two percent for the
+    sphere standing in for the ellipsoid; it holds up to 70 degrees north.
+    """
+    reach = 2.0 * lat_span_deg(plane_km)
+    scales = [CONUS_ALBERS.parallel_scale(clamp(col(lat) + d, lo=-85.0, hi=85.0))
+              for d in (-reach, 0.0, reach)]
+    return 1.02 * plane_km * F.greatest(*scales, *(1.0 / k for k in scales))
+
+
 def lambert_xy(lat, lon) -> tuple[Column, Column]:
     return CONUS_LAMBERT.project(lat, lon)
 
@@ -139,13 +161,14 @@ def lat_span_deg(radius_km: float, radius: float = EARTH_RADIUS_KM) -> float:
     return math.degrees(radius_km / radius)
 
 
-def lon_span_deg(lat, radius_km: float, radius: float = EARTH_RADIUS_KM) -> Column:
+def lon_span_deg(lat, radius_km: float | Column,
+                 radius: float = EARTH_RADIUS_KM) -> Column:
     """Longitude half-width of a disc around a point at ``lat`` (column, degrees).
 
     asin(sin(d) / cos(lat)); 180 when the disc reaches a pole.
     """
-    d = radius_km / radius
+    d = F.lit(radius_km) / radius
     cos_lat = F.cos(F.radians(col(lat)))
-    ratio = F.lit(math.sin(d)) / clamp(cos_lat, lo=1e-12)
-    return F.when((F.abs(col(lat)) + math.degrees(d)) >= 90.0, F.lit(180.0)) \
+    ratio = F.sin(d) / clamp(cos_lat, lo=1e-12)
+    return F.when((F.abs(col(lat)) + F.degrees(d)) >= 90.0, F.lit(180.0)) \
         .otherwise(F.degrees(F.asin(clamp(ratio, hi=1.0))))

@@ -32,16 +32,17 @@ def _point_cell(v: Column, size: float) -> Column:
     return F.floor(v / size).cast("long")
 
 
-def pairs_within_km(left: DataFrame, right: DataFrame, max_km: float,
+def pairs_within_km(left: DataFrame, right: DataFrame, max_km: float | Column,
                     left_lat: str = "latitude", left_lon: str = "longitude",
                     right_lat: str = "station_lat", right_lon: str = "station_lon",
                     inclusive: bool = True, distance_col: str = "distance_km",
-                    on: Sequence[str] = ()) -> DataFrame:
+                    on: Sequence[str] = (), cell_km: float | None = None) -> DataFrame:
     """All (left, right) pairs whose great-circle distance is <= max_km (< when not
     ``inclusive``), with the distance.  ``on`` adds equality keys present on both sides
-    (for example a day); other column names of the two sides must not clash."""
-    size = max(lat_span_deg(max_km) * 1.0001, 1e-6)
-    dlat = lat_span_deg(max_km)
+    (for example a day); other column names of the two sides must not clash.  ``max_km`` may
+    be an expression over the left columns; ``cell_km`` then gives the size of the search cells."""
+    size = max(lat_span_deg(max_km if cell_km is None else cell_km) * 1.0001, 1e-6)
+    dlat = F.degrees(F.lit(max_km) / EARTH_RADIUS_KM)
     lat, lon = F.col(left_lat), F.col(left_lon)
     dlon = lon_span_deg(F.greatest(F.abs(lat - dlat), F.abs(lat + dlat)), max_km)
     l_cells = (left

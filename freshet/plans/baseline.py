@@ -52,12 +52,13 @@ def site_year_months(flow: DataFrame) -> DataFrame:
 def moving_average_forecast_of(requests: DataFrame, flow: DataFrame, targets: DataFrame,
                                sites: DataFrame, z: float = Z80) -> DataFrame:
     reqs = distinct_requests(requests).select("site_id", "issue_date", "forecast_year")
-    # requests are the preserved side of a left join (kept to sites that exist by the
-    # marker), so only the site table can become a broadcast build side and the in-row
-    # forecast work stays spread over the request partitions
+    # requests are the preserved side of a left join, so only the site table can become a
+    # broadcast build side and the in-row forecast work stays spread over the request
+    # partitions; a request for an unknown site keeps a null forecast, which no submission
+    # accepts
     season = sites.select("site_id", "season_start_month", "season_end_month",
                           F.lit(True).alias("_site"))
-    base = (reqs.join(season, "site_id", "left").where(F.col("_site").isNotNull())
+    base = (reqs.join(season, "site_id", "left")
             .join(site_year_months(flow), ["site_id", "forecast_year"], "left")
             .join(fallback_stats_of(targets).select("site_id", F.col("mean").alias("fb_mean"),
                                                     F.col("std").alias("fb_std")),
@@ -97,7 +98,7 @@ def moving_average_forecast_of(requests: DataFrame, flow: DataFrame, targets: Da
     s = (s.withColumn("_v50", F.aggregate(spine, zero, step)["total"])
          .withColumn("_width", months * array_std(observed) * z))
     has_obs = F.col("_n_obs") > 0
-    v50 = F.when(has_obs, F.col("_v50")).otherwise(F.col("fb_mean"))
+    v50 = F.when(F.col("_site"), F.when(has_obs, F.col("_v50")).otherwise(F.col("fb_mean")))
     width = F.when(has_obs, F.col("_width")).otherwise(F.col("fb_std") * z)
     return s.select("site_id", "issue_date",
                     (v50 - width).alias("volume_10"), v50.alias("volume_50"),
@@ -121,13 +122,12 @@ def moving_average_forecast(spark: SparkSession, data_dir: str,
     the CSV submission (with header) under ``out_path`` (default: a fresh folder in the
     shared folder) and returned as written.  The write fails if any forecast is null or
     not finite."""
-    from freshet.plans.scoring import write_submission
+    from freshet.plans.scoring import stored_submission
     t = Tables(spark, data_dir)
     fc = moving_average_forecast_of(t.forecast_requests, t.monthly_flow,
                                     t.seasonal_volume, t.river_sites)
     path = out_path or new_work_path(spark, "baseline-submission")
-    write_submission(fc, path)
-    return spark.read.schema(SUBMISSION_SCHEMA).option("header", True).csv(path)
+    return stored_submission(t.forecast_requests, fc, path)
 
 
 def site_fallback_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freshet.functions.losses import (FORECAST_LEVELS, MULTI_LEVELS, expectile_grad_hess,
                                       expectile_loss, interpolate_levels, mean_pinball,
                                       multi_quantile_loss)
-from freshet.plans.baseline import moving_average_forecast_of
+from freshet.plans.baseline import SUBMISSION_SCHEMA, moving_average_forecast_of
 from freshet.plans.spine import distinct_requests, issue_date_spine_of
 from freshet.plans.training import assign_folds, training_rows
 from freshet.tables import Tables
@@ -125,9 +125,19 @@ def validated(forecasts: DataFrame) -> DataFrame:
 
 
 def write_submission(forecasts: DataFrame, path: str) -> None:
-    """Write the submission as one CSV with header; the write fails on any invalid row."""
-    (validated(forecasts).orderBy("site_id", "issue_date").coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+    """Write the submission as CSV files with header; the write fails on any invalid row."""
+    (validated(forecasts).sortWithinPartitions("site_id", "issue_date")
+     .write.option("header", True).csv(path))
+
+
+def stored_submission(requests: DataFrame, forecasts: DataFrame, path: str) -> DataFrame:
+    """Write the submission to ``path`` and return it as written; fails on an invalid row and
+    on a request without forecast."""
+    write_submission(forecasts, path)
+    written = (forecasts.sparkSession.read.schema(SUBMISSION_SCHEMA).option("header", True)
+               .csv(path))
+    assert_submission_ok(submission_check_of(requests, written))
+    return written
 
 
 def assert_submission_ok(check: DataFrame) -> None:

@@ -1,14 +1,10 @@
--- Clipped z-scores with the site's statistics (global ones for a site without a row);
--- the target divided by the site mean; nulls and NaN pass through.
+-- Clipped z-scores with the site's own statistics; the target divided by the site mean;
+-- null where a statistic is missing; nulls and NaN pass through.
 WITH l AS (SELECT * FROM /*@_normalization_long*/),
 st AS (SELECT * FROM /*@site_normalization_fit*/),
-j AS (SELECT l.site_id, l.issue_date, l.feature, l.value, s.site_id AS s_site,
-             s.mean AS s_mean, s.std AS s_std, g.mean AS g_mean, g.std AS g_std
-      FROM l LEFT JOIN st s ON s.feature = l.feature AND s.site_id = l.site_id
-             LEFT JOIN st g ON g.feature = l.feature AND g.site_id IS NULL),
-z AS (SELECT *, (value - CASE WHEN s_site IS NOT NULL THEN s_mean ELSE g_mean END)
-                / (CASE WHEN s_site IS NOT NULL THEN s_std ELSE g_std END + 1e-8) AS z
-      FROM j)
+z AS (SELECT l.site_id, l.issue_date, l.feature, l.value, s.mean AS s_mean,
+             (l.value - s.mean) / (s.std + 1e-8) AS z
+      FROM l LEFT JOIN st s ON s.feature = l.feature AND s.site_id = l.site_id)
 SELECT site_id, issue_date, feature,
        CASE WHEN feature = '__target__'
             THEN CASE WHEN s_mean IS NULL OR s_mean = 0 THEN NULL ELSE value / s_mean END

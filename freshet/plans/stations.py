@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import utc_date
-from freshet.functions.geo import albers_xy
+from freshet.functions.geo import albers_ground_km, albers_xy
 from freshet.operators.asof import asof_join, newest_per_period
 from freshet.operators.spatial import nearest_k, pairs_within_km, point_inside_or_on
 from freshet.plans.catalog import station_points
@@ -188,10 +188,10 @@ def pixel_coordinates_of(sites: DataFrame, meta: DataFrame, area_km: float = 200
     """Stations within the square image of side ``area_km`` centred on each site, as
     pixel coordinates (Conus Albers metres)."""
     half = area_km * 500.0
-    # candidate radius: the square's half-diagonal plus a margin for projection scale
-    radius_km = area_km / 2.0 * 2 ** 0.5 * 1.25
+    corner_km = area_km / 2.0 * 2 ** 0.5
     st = station_points(meta)
-    pairs = pairs_within_km(site_points(sites), st, radius_km)
+    pairs = pairs_within_km(site_points(sites), st, albers_ground_km("latitude", corner_km),
+                            cell_km=corner_km)
     sx, sy = albers_xy("latitude", "longitude")
     tx, ty = albers_xy("station_lat", "station_lon")
     dx, dy = tx - sx, ty - sy

@@ -100,19 +100,13 @@ def clip(x: Column, limit: float) -> Column:
 
 
 def apply_normalizer(long: DataFrame, stats: DataFrame, md_features=(TARGET,)) -> DataFrame:
-    """z-score clipped to +-5 with the site's statistics (the global ones for a site with
-    no statistics row); ``md_features`` are divided by the site mean instead.  A null
-    value or a null statistic (a site's std from one value) gives null."""
+    """z-score clipped to +-5 with the site's own statistics; ``md_features`` are divided by the
+    site mean instead.  A null value or a missing statistic (a site without a row, or a
+    site's std from one value) gives null."""
     site = stats.where(F.col("site_id").isNotNull()).select(
-        "feature", "site_id", F.col("mean").alias("s_mean"), F.col("std").alias("s_std"),
-        F.lit(True).alias("_has_site"))
-    glob = stats.where(F.col("site_id").isNull()).select(
-        "feature", F.col("mean").alias("g_mean"), F.col("std").alias("g_std"))
-    j = long.join(site, ["feature", "site_id"], "left").join(glob, "feature", "left")
-    has_site = F.col("_has_site").isNotNull()
-    mean = F.when(has_site, F.col("s_mean")).otherwise(F.col("g_mean"))
-    std = F.when(has_site, F.col("s_std")).otherwise(F.col("g_std"))
-    z = clip((F.col("value") - mean) / (std + STD_GUARD), Z_CLIP)
+        "feature", "site_id", F.col("mean").alias("s_mean"), F.col("std").alias("s_std"))
+    j = long.join(site, ["feature", "site_id"], "left")
+    z = clip((F.col("value") - F.col("s_mean")) / (F.col("s_std") + STD_GUARD), Z_CLIP)
     md = F.try_divide(F.col("value"), F.col("s_mean"))
     value = F.when(F.col("feature").isin(*md_features), md).otherwise(z)
     return j.select("site_id", "issue_date", "feature", value.alias("value"))

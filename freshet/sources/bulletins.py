@@ -81,7 +81,8 @@ def _mjo(lines: DataFrame) -> DataFrame:
     rows = lines.where((F.col("source") == "mjo") & (F.col("line_no") > 2)
                        & F.col("line").rlike(r"^\s*\d{8}"))
     tok = _tokens(F.col("line"))
-    pairs = F.arrays_zip(F.slice(names, 2, 64).alias("n"), F.slice(tok, 2, 64).alias("t"))
+    pairs = F.arrays_zip(F.slice(names, 2, F.size(names)).alias("n"),
+                         F.slice(tok, 2, F.size(tok)).alias("t"))
     out = rows.select(F.to_date(tok[0], "yyyyMMdd").alias("date"), F.explode(pairs).alias("p"))
     value = F.when(F.col("p.t") == MJO_MISSING, F.lit(None)).otherwise(_number(F.col("p.t")))
     return out.select(F.lit("mjo").alias("source"), F.col("p.n").alias("component"),
@@ -96,7 +97,8 @@ def _nino(lines: DataFrame) -> DataFrame:
     rows = lines.where((F.col("source") == "nino_regions") & (F.col("line_no") > 1)
                        & F.col("line").rlike(r"^\s*\d{4}"))
     tok = _tokens(F.col("line"))
-    pairs = F.arrays_zip(F.slice(named, 3, 64).alias("n"), F.slice(tok, 3, 64).alias("t"))
+    pairs = F.arrays_zip(F.slice(named, 3, F.size(named)).alias("n"),
+                         F.slice(tok, 3, F.size(tok)).alias("t"))
     out = rows.select(F.make_date(tok[0].cast("int"), tok[1].cast("int"), F.lit(1)).alias("date"),
                       F.explode(pairs).alias("p"))
     return out.select(F.lit("nino_regions").alias("source"), F.col("p.n").alias("component"),

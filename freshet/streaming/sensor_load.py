@@ -7,8 +7,8 @@ resumes exactly after the last committed batch and never re-reads a committed fi
 Each micro-batch is upserted with ``foreachBatch``:
 
 1. the batch is reduced to the newest arrival per (station_id, sensor_num, obs_time);
-2. only the (fy, station_id) partitions the batch touches are read from the table
-   (a semi-join on the partition columns prunes the scan) and merged with it, keeping the
+2. only the water years and stations that the batch touches are read from the table
+   (filters on the partition columns prune the scan) and merged with it, keeping the
    newest ``loaded_at`` per key (ties: largest value, null lowest);
 3. the merged partitions are checkpointed to the shared folder, cutting the lineage to
    the files about to be replaced, and written back with dynamic partition overwrite;
@@ -68,10 +68,13 @@ def _overwrite_partitions(df: DataFrame, path: str) -> None:
 
 
 def daily_means(readings: DataFrame) -> DataFrame:
-    """(station_id, sensor_num, day, mean_value, n, fy) for days with a non-null value."""
+    """(station_id, sensor_num, day, mean_value, n, fy) for every day with a reading.
+
+    Days whose readings are all missing have a null mean and ``n`` 0.  They are stored too, so
+    that a revision to missing replaces the mean of its day, and left out when the table is read.
+    """
     r = readings.withColumn("day", utc_date("obs_time"))
-    return (r.where(F.col("value").isNotNull())
-            .groupBy("fy", "station_id", "sensor_num", "day")
+    return (r.groupBy("fy", "station_id", "sensor_num", "day")
             .agg(F.avg("value").alias("mean_value"), F.count("value").alias("n")))
 
 
@@ -82,9 +85,13 @@ def upsert_batch(batch: DataFrame, table_path: str, daily_path: str) -> None:
                             "loaded_at")
     new = with_water_year(_newest(incoming))
     touched = new.select(*PARTITIONS).distinct()
+    # a batch's water years and stations are few, and as literals they prune the folders read
+    folders = touched.agg(*(F.collect_set(c).alias(c) for c in PARTITIONS)).first()
     current = _read_or_none(spark, table_path)
     rows = new.select(*STORED)
     if current is not None:
+        for c in PARTITIONS:
+            current = current.where(F.col(c).isin(folders[c]))
         rows = rows.unionByName(current.join(touched, PARTITIONS, "left_semi").select(*STORED))
     ensure_checkpoint_dir(spark)
     merged = with_water_year(_newest(rows)).checkpoint(eager=True)
@@ -112,4 +119,4 @@ def read_readings(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_daily_means(spark: SparkSession, daily_path: str) -> DataFrame:
-    return spark.read.parquet(daily_path).select(*DAILY_COLUMNS)
+    return spark.read.parquet(daily_path).where("n > 0").select(*DAILY_COLUMNS)

@@ -55,7 +55,7 @@ def test_normalizer_edges(spark):
     assert got[("a", "2020-01-15", "f")] is None                # null value stays null
     assert math.isnan(got[("a", "2020-01-22", "f")])            # NaN stays NaN
     assert got[("b", "2020-01-01", "f")] is None                # null site std
-    assert got[("c", "2020-01-01", "f")] == pytest.approx(-8.0 / (4.0 + 1e-8))  # global
+    assert got[("c", "2020-01-01", "f")] is None                # no site statistics
     assert got[("a", "2020-01-01", "__target__")] == 2.0
     assert got[("b", "2020-01-01", "__target__")] is None       # site mean 0
     assert got[("c", "2020-01-01", "__target__")] is None       # no site mean
