@@ -190,8 +190,9 @@ def pixel_coordinates_of(sites: DataFrame, meta: DataFrame, area_km: float = 200
     half = area_km * 500.0
     corner_km = area_km / 2.0 * 2 ** 0.5
     st = station_points(meta)
-    pairs = pairs_within_km(site_points(sites), st, albers_ground_km("latitude", corner_km),
-                            cell_km=corner_km)
+    pairs = pairs_within_km(
+        site_points(sites).withColumn("reach_km", albers_ground_km("latitude", corner_km)), st,
+        F.col("reach_km"), cell_km=corner_km)
     sx, sy = albers_xy("latitude", "longitude")
     tx, ty = albers_xy("station_lat", "station_lon")
     dx, dy = tx - sx, ty - sy
