@@ -124,8 +124,8 @@ def mixed_pieces(streams: DataFrame, shares: list[tuple[int, float]], block: int
 
     A source's stream is cut into blocks of ``block`` words and read again from its start when
     it ends, up to its target.  The source's slot of turn t takes block t.  Returns ``slot``,
-    ``doc_id``, ``text_key``, ``nth``, ``pass`` (how often the stream was read before), ``start`` and
-    ``length`` in words.
+    ``doc_id``, ``text_key``, ``nth``, ``pass`` (how often the stream was read before), ``first`` (the
+    document's place in the repeated stream), ``start`` and ``length`` in words.
     """
     spark = streams.sparkSession
     slots = schedule(spark, [t for _, t in shares], block)
@@ -141,7 +141,7 @@ def mixed_pieces(streams: DataFrame, shares: list[tuple[int, float]], block: int
     start = F.greatest("first", F.col("turn") * block)
     end = F.least("last", (F.col("turn") + 1) * block)
     return passes.join(slots, ["source_no", "turn"]).select(
-        "slot", "doc_id", "text_key", "nth", "pass", (start - F.col("first")).alias("start"),
+        "slot", "doc_id", "text_key", "nth", "pass", "first", (start - F.col("first")).alias("start"),
         (end - start).alias("length"))
 
 
@@ -171,13 +171,15 @@ def mix_sources(docs: DataFrame, weights: tuple = (1, 2, 3), block: int = 1024,
 def mixed_documents(docs: DataFrame, weights: tuple = (1, 2, 3), block: int = 1024, seed: int = 0) -> DataFrame:
     """The mix as documents: a row for each time one is taken, all columns as given.
 
+    Rows are sorted by the slot in which a document begins, so that stored files hold runs of
+    the schedule: sources alternate, and a repeated document comes a whole stream later.
     A document that the end of its source's share cuts keeps its first words, one space
     apart.  Columns other than ``text`` are not changed.
     """
     streams, shares = source_streams(docs, weights, seed)
     taken = (mixed_pieces(streams, shares, block)
              .groupBy(F.xxhash64("doc_id").alias("doc_key"), "text_key", "nth", "pass")
-             .agg(F.sum("length").alias("words")))
+             .agg(F.sum("length").alias("words"), F.min("slot").alias("slot"), F.min("first").alias("first")))
     nth = Window.partitionBy("doc_key", "text_key").orderBy(F.lit(0))
     rows = docs.select(F.xxhash64(docs["doc_id"]).alias("doc_key"), F.xxhash64(docs["text"]).alias("text_key"),
                        F.struct(*(docs[c] for c in docs.columns)).alias("row"))
@@ -186,7 +188,7 @@ def mixed_documents(docs: DataFrame, weights: tuple = (1, 2, 3), block: int = 10
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     cut = F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")
     text = F.when(F.col("words") < word_count(text), cut).otherwise(text)
-    return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    return rows.orderBy("slot", "first").select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,6 +161,16 @@ def test_mix_meets_capped_targets(docs):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in found)
 
 
+def test_mixed_documents_follow_the_schedule(spark):
+    rows = [(k, " ".join([f"w{k}"] * 16), "b" if k < 10 else "a") for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    mixed = mixing.mixed_documents(docs, block=16).collect()
+    repeated = [r.doc_id for r in mixed if r.source == "b"]
+    assert len(set(repeated)) == 10 and repeated == repeated[:10] * 3
+    shares = [sum(r.source == "b" for r in mixed[k:k + 20]) for k in range(len(mixed) - 19)]
+    assert 4 <= min(shares) and max(shares) <= 8
+
+
 def test_spots_follow_the_next_document(docs, texts):
     rows = {r.doc_id: r for r in spots.compare_with_edits(docs, runs=3).collect()}
     own = [t or "" for _, t, *_ in texts]
