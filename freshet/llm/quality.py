@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import islice
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,8 @@ from freshet.llm.common import table
 CLASSES = 16
 TERMS = CLASSES ** 3
 HABITS = 4                                # further terms that describe how words repeat
+WORDS = 4096                              # hashed words
+ALL_TERMS = TERMS + HABITS + WORDS
 MOST_EXAMPLES = 3000
 
 
@@ -32,16 +36,19 @@ def _byte_classes() -> np.ndarray:
 
 
 BYTE_CLASS = _byte_classes()
+SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 
 def terms(text: str | None) -> np.ndarray:
-    """Term weights of a whole text: square roots of the shares of its byte-class triples.
+    """Term weights of a whole text: square roots of the shares of its byte-class triples and words.
 
-    The last terms are the share of words that repeat the word before them, that of other words
-    which occur more than once, and their complements; they tell stuck or padded text from prose.
+    The triples tell how a text is set.  Four terms are the share of words that repeat the word
+    before them, that of other words which occur more than once, and their complements; they tell
+    stuck or padded text from prose.  The last terms are the words themselves, hashed, without
+    case and the signs around them; they tell what a text says.
     """
     raw = (text or "").encode()
-    found = np.zeros(TERMS + HABITS)
+    found = np.zeros(ALL_TERMS)
     if len(raw) >= 3:
         kind = BYTE_CLASS[np.frombuffer(raw, np.uint8)]
         triples = kind[:-2] * (CLASSES * CLASSES) + kind[1:-1] * CLASSES + kind[2:]
@@ -50,7 +57,13 @@ def terms(text: str | None) -> np.ndarray:
     if words:
         stuck = sum(map(eq, words, islice(words, 1, None))) / len(words)
         again = 1 - len(set(words)) / len(words)
-        found[TERMS:] = stuck, 1 - stuck, again / 4, (1 - again) / 4
+        found[TERMS:TERMS + HABITS] = stuck, 1 - stuck, again / 4, (1 - again) / 4
+        counts = Counter(word.strip(SIGNS) for word in raw.lower().split())
+        counts.pop(b"", None)
+        if counts:
+            places = np.fromiter(map(crc32, counts), np.int64, len(counts)) % WORDS
+            shares = np.fromiter(counts.values(), np.float64, len(counts)) / counts.total()
+            found[TERMS + HABITS:] = np.bincount(places, shares, WORDS)
     return np.sqrt(found)
 
 
@@ -67,16 +80,21 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, found: np.ndarray, labels: list[float], dimensions: int = 48) -> "NeighbourVote":
-        """Fit on the terms of each example; axes are the leading singular vectors of these."""
+        """Fit on the terms of each example; axes are the leading singular vectors of these.
+
+        They are found by subspace iteration, which needs no second table of that size.
+        """
         weights = (np.log((1 + len(found)) / (1 + np.count_nonzero(found, axis=0))) + 1).astype(np.float32)
-        used = np.flatnonzero(found.any(axis=0))
-        found = found[:, used] * weights[used]
-        values, vectors = np.linalg.eigh(found.T @ found)
+        squares = weights[:, None] ** 2
+        start = np.random.default_rng(0).normal(size=(len(found), min(len(found), dimensions + 16)))
+        basis = np.linalg.qr(start.astype(np.float32))[0]
+        for _ in range(12):
+            basis = np.linalg.qr(found @ (squares * (found.T @ basis)))[0]
+        across = weights[:, None] * (found.T @ basis)
+        values, vectors = np.linalg.eigh(across.T @ across)
         leading = vectors[:, values > 1e-6 * values[-1]][:, ::-1][:, :dimensions]
-        axes = np.zeros((len(weights), leading.shape[1]), np.float32)
-        axes[used] = leading
-        return cls(weights, axes, _unit(found @ leading),
-                   np.array(labels, np.float32))
+        axes = _unit((across @ leading).T).T
+        return cls(weights, axes, _unit(found @ (weights[:, None] * axes)), np.array(labels, np.float32))
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Mean label of the nearest examples, weighted by a power of their cosine."""
@@ -109,7 +127,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = MOST_EXAMPLE
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     texts = (docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"))
              .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text"))
-    found, marks = np.zeros((examples, TERMS + HABITS), np.float32), []
+    found, marks = np.zeros((examples, ALL_TERMS), np.float32), []
     for row in texts.toLocalIterator():
         if len(marks) == len(found):      # only where documents repeat an id
             found = np.concatenate([found, np.zeros_like(found)])

@@ -140,6 +140,22 @@ def test_quality_votes_learn_shouting():
     assert scores[0] > 0.7 and scores[1] < 0.3 and ((0 <= scores) & (scores <= 1)).all()
 
 
+def test_quality_votes_learn_wording():
+    # prose and advertising made up for this test, alike in capitals, signs and word lengths
+    rng = random.Random(2)
+    prose = "river stone winter garden letter window mother church bridge silver autumn harbor".split()
+    adverts = "casino bonus winner profit lender coupon luxury escort dollar jackpot viagra payday".split()
+
+    def text(words):
+        return " ".join(" ".join(rng.choices(words, k=6)).capitalize() + "." for _ in range(8))
+
+    good, bad = [text(prose) for _ in range(40)], [text(adverts) for _ in range(40)]
+    model = quality.NeighbourVote.fit(
+        np.stack([quality.terms(t) for t in good + bad]).astype(np.float32), [1.0] * 40 + [0.0] * 40)
+    scores = model.scores([text(prose) for _ in range(20)] + [text(adverts) for _ in range(20)])
+    assert scores[:20].min() > 0.7 and scores[20:].max() < 0.3
+
+
 def test_longest_url_rule_wins(spark):
     pages = [(1, "http://WWW.Example.com/en/1"), (2, "http://example.com/en/"), (3, "https://b.net/fr/?q"),
              (4, "http://x.org/"), (5, None), (6, "no scheme"), (7, "http://a.com"), (8, "http://a.com/b#c")]
