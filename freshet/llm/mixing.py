@@ -40,6 +40,11 @@ def capped_targets(sizes: list[int], weights: list[float], most: float = MOST_RE
     return targets
 
 
+def document_key(doc_id: Column, source: Column) -> Column:
+    """Hash of an id within its source: sources may repeat each other's ids."""
+    return F.xxhash64(doc_id, source.cast("string"), source.isNull())
+
+
 def source_streams(docs: DataFrame, weights: tuple = (1, 2, 3), seed: int = 0, id_col: str = "doc_id",
                    text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, list]:
     """Lay the documents of each source end to end in a shuffled, repeatable order.
@@ -124,8 +129,8 @@ def mixed_pieces(streams: DataFrame, shares: list[tuple[int, float]], block: int
 
     A source's stream is cut into blocks of ``block`` words and read again from its start when
     it ends, up to its target.  The source's slot of turn t takes block t.  Returns ``slot``,
-    ``doc_id``, ``text_key``, ``nth``, ``pass`` (how often the stream was read before), ``first`` (the
-    document's place in the repeated stream), ``start`` and ``length`` in words.
+    ``source``, ``doc_id``, ``text_key``, ``nth``, ``pass`` (how often the stream was read before),
+    ``first`` (the document's place in the repeated stream), ``start`` and ``length`` in words.
     """
     spark = streams.sparkSession
     slots = schedule(spark, [t for _, t in shares], block)
@@ -141,7 +146,7 @@ def mixed_pieces(streams: DataFrame, shares: list[tuple[int, float]], block: int
     start = F.greatest("first", F.col("turn") * block)
     end = F.least("last", (F.col("turn") + 1) * block)
     return passes.join(slots, ["source_no", "turn"]).select(
-        "slot", "doc_id", "text_key", "nth", "pass", "first", (start - F.col("first")).alias("start"),
+        "slot", "source", "doc_id", "text_key", "nth", "pass", "first", (start - F.col("first")).alias("start"),
         (end - start).alias("length"))
 
 
@@ -156,13 +161,13 @@ def mix_sources(docs: DataFrame, weights: tuple = (1, 2, 3), block: int = 1024,
     """
     streams, shares = source_streams(docs, weights, seed)
     keys = ["doc_key", "text_key", "nth"]
-    key = F.xxhash64("doc_id").alias("doc_key")
+    key = document_key(F.col("doc_id"), F.col("source")).alias("doc_key")
     taken = (mixed_pieces(streams, shares, block).groupBy(key, "text_key", "nth")
              .agg(F.sum("length").alias("taken")))
     facts = docs.sparkSession.createDataFrame(
         [(k, size, target) for k, (size, target) in enumerate(shares)],
         "source_no int, source_size long, target double")
-    return (streams.withColumn("doc_key", F.xxhash64("doc_id")).join(F.broadcast(facts), "source_no")
+    return (streams.withColumn("doc_key", key).join(F.broadcast(facts), "source_no")
             .join(taken, keys, "left")
             .select("doc_id", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).alias("taken")))
@@ -178,10 +183,11 @@ def mixed_documents(docs: DataFrame, weights: tuple = (1, 2, 3), block: int = 10
     """
     streams, shares = source_streams(docs, weights, seed)
     taken = (mixed_pieces(streams, shares, block)
-             .groupBy(F.xxhash64("doc_id").alias("doc_key"), "text_key", "nth", "pass")
+             .groupBy(document_key(F.col("doc_id"), F.col("source")).alias("doc_key"), "text_key", "nth", "pass")
              .agg(F.sum("length").alias("words"), F.min("slot").alias("slot"), F.min("first").alias("first")))
     nth = Window.partitionBy("doc_key", "text_key").orderBy(F.lit(0))
-    rows = docs.select(F.xxhash64(docs["doc_id"]).alias("doc_key"), F.xxhash64(docs["text"]).alias("text_key"),
+    rows = docs.select(document_key(docs["doc_id"], docs["source"]).alias("doc_key"),
+                       F.xxhash64(docs["text"]).alias("text_key"),
                        F.struct(*(docs[c] for c in docs.columns)).alias("row"))
     rows = rows.withColumn("nth", F.row_number().over(nth)).join(taken, ["doc_key", "text_key", "nth"])
     text = F.col("row")["text"]

@@ -187,6 +187,16 @@ def test_mixed_documents_follow_the_schedule(spark):
     assert 4 <= min(shares) and max(shares) <= 8
 
 
+def test_mix_tells_equal_rows_of_two_sources_apart(spark):
+    rows = [(k, "one two three four", source) for k in (1, None) for source in ("a", "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs, block=4).collect()
+    assert len(found) == 6 and all(r.taken <= 3 * r.size for r in found)
+    assert sum(r.taken for r in found) == sum({r.target: int(r.target) for r in found}.values()) == 24
+    mixed = mixing.mixed_documents(docs, block=4).collect()
+    assert sum(len(r.text.split()) for r in mixed) == 24 and len({r.source for r in mixed}) == 3
+
+
 def test_spots_follow_the_next_document(docs, texts):
     rows = {r.doc_id: r for r in spots.compare_with_edits(docs, runs=3).collect()}
     own = [t or "" for _, t, *_ in texts]
