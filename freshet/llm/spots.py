@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,17 +23,24 @@ COMMON = ANCHORS | frozenset(
     b"los las una y del se con no por para es lo "
     b"das ist in den von zu mit sich auf ein eine dem nicht im".split())
 CHAIN = 2
+REACH = 16                                # content words after an anchor that need no chain of their own
 
+# letters of scripts that put no space between words: Thai to Tibetan, Burmese, Khmer, kana, Han
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 _SIGNS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
 
 
 def spots(text: str) -> np.ndarray:
     """The set of a text's spot signatures, as sorted 32-bit numbers.
 
-    A signature is an anchor word with the next ``CHAIN`` content words.  A text that holds no
-    such chain has one signature, that of all its words (or of the bare text if it has none), so
-    that equal texts always have equal sets and no set is empty.
+    A signature is an anchor word with the next ``CHAIN`` content words.  Where no anchor stands
+    among the ``REACH`` content words before, as in lists or in other languages, each chain of
+    consecutive content words is a signature, so that every stretch of a text leaves its own.
+    A text with neither has the chains of all its words, or one signature if it is shorter than
+    a chain.  Equal texts always have equal sets, and no set is empty.
     """
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
     raw = text.encode().lower()
     content: list[bytes] = []
     starts: list[tuple[bytes, int]] = []
@@ -43,8 +51,13 @@ def spots(text: str) -> np.ndarray:
             starts.append((word, len(content)))
     digest, last = xxhash.xxh32_intdigest, len(content) - CHAIN
     found = {digest(b" ".join((word, *content[at:at + CHAIN]))) for word, at in starts if at <= last}
+    free = 0
+    for _, at in (*starts, (b"", len(content))):
+        found.update(digest(b" ".join(content[k:k + CHAIN + 1])) for k in range(free, min(at, last)))
+        free = at + REACH
     if not found:
-        found = {digest(b" ".join(raw.translate(_SIGNS).split()) or raw)}
+        words = raw.translate(_SIGNS).split()
+        found = {digest(b" ".join(words[k:k + CHAIN + 1]) or raw) for k in range(max(1, len(words) - CHAIN))}
     return np.array(sorted(found), np.uint32)
 
 

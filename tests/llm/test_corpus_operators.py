@@ -206,6 +206,16 @@ def test_spots_follow_the_next_document(docs, texts):
     assert rows[8].near_next == 1.0 and rows[8].fingerprint == rows[9].fingerprint
 
 
+def test_spots_of_text_without_anchors():
+    menu = " | ".join(f"item{k}" for k in range(200))
+    chinese = "".join(chr(0x4e00 + 7 * k) for k in range(200))
+    prose = "the quick fox of a hill is in the old barn " * 40
+    for text in (menu, chinese, "the " + menu):
+        for following in (prose, "".join(f"other{k} " for k in range(300))):
+            own, other = spots.spots(text), spots.spots(spots.edited(text, following))
+            assert len(np.intersect1d(own, other)) > 0.4 * len(own)
+
+
 def test_licence_places(spark):
     rows = [(1, "Under the MIT License. CC BY-NC, cc by nc"), (2, "mit"), (3, None), (4, "apache license, version 2.0")]
     found = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
