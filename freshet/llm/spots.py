@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 
@@ -12,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import table
+from freshet.llm.common import stored, table
 
 # The most common words of English, French, Spanish and German.  Chains start after an anchor
 # and skip all of these words.
@@ -23,6 +24,7 @@ COMMON = ANCHORS | frozenset(
     b"los las una y del se con no por para es lo "
     b"das ist in den von zu mit sich auf ein eine dem nicht im".split())
 CHAIN = 2
+BUCKETS = 1 << 16                         # counters for how common signatures are
 REACH = 16                                # content words after an anchor that need no chain of their own
 
 # letters of scripts that put no space between words: Thai to Tibetan, Burmese, Khmer, kana, Han
@@ -68,7 +70,7 @@ def likeness(one: np.ndarray, two: np.ndarray, least: float = 0.0) -> float:
     length are not compared.
     """
     small, large = sorted((len(one), len(two)))
-    if not small or small < least * large:
+    if not small or small / large < least:
         return 0.0
     common = len(np.intersect1d(one, two, assume_unique=True))
     value = common / (small + large - common)
@@ -149,6 +151,69 @@ def compare_with_edits(docs: DataFrame, runs: int) -> DataFrame:
                           "fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
+def near_documents(docs: DataFrame, least: float = 0.6, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """Near copies anywhere in a collection: pairs of documents with similar signature sets.
+
+    Returns ``doc_id``, ``near_id`` and their ``likeness``, which is at least ``least`` (above 0, at
+    most 1).  Documents with equal sets are each paired with the smallest id among them, and only
+    that one with documents that have other sets.  Null texts count as empty.  Rows with a null
+    id cannot be named in a pair and are left out.
+
+    Sets are partitioned by length, so that similar ones lie in the same partition or the next.
+    They meet on their rarest signatures: two sets with a likeness of ``least`` must share one of
+    the first n - least * n + 1 in any common order.  Counters of hashed signatures give that
+    order; how exact they are changes the number of comparisons, not the result.
+    """
+    @F.pandas_udf("array<int>")
+    def signatures(texts: pd.Series) -> pd.Series:
+        return pd.Series([spots(t).view(np.int32) for t in texts])
+
+    marked = stored(docs.where(docs[id_col].isNotNull()).select(
+        docs[id_col].cast("long").alias("doc_id"),
+        signatures(F.coalesce(docs[text_col], F.lit(""))).alias("signatures")), "spots")
+    sets = stored(marked.groupBy("signatures").agg(F.min("doc_id").alias("doc_id"))
+                  .withColumn("set_id", F.monotonically_increasing_id()), "spot-sets")
+    equal = (marked.withColumnRenamed("doc_id", "near_id").join(sets, "signatures")
+             .where("doc_id < near_id").select("doc_id", "near_id", F.lit(1.0).alias("likeness")))
+
+    common = np.zeros(BUCKETS, np.int64)
+    for bucket, count in (sets.select(F.explode("signatures").alias("s"))
+                          .groupBy(F.col("s").bitwiseAND(BUCKETS - 1)).count().collect()):
+        common[bucket] = count
+
+    @F.pandas_udf("array<int>")
+    def rarest(found: pd.Series) -> pd.Series:
+        return pd.Series([s[np.lexsort((s, common[s & (BUCKETS - 1)]))]
+                          [:len(s) - math.ceil(least * len(s) - 1e-9) + 1] for s in found])
+
+    size = F.size("signatures")
+    part = F.floor(F.log(size) / (math.log(1 / least) + 1e-9))
+    posted = stored(sets.select("set_id", size.alias("size"), part.alias("part"),
+                                F.explode(rarest("signatures")).alias("signature")), "spot-postings")
+    small = posted.select(F.col("set_id").alias("one"), F.col("size").alias("one_size"), "signature",
+                          F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    large = posted.select(F.col("set_id").alias("two"), F.col("size").alias("two_size"), "signature", "part")
+    pairs = (small.join(large, ["signature", "part"])
+             .where((F.col("one_size") < F.col("two_size"))
+                    | (F.col("one_size") == F.col("two_size")) & (F.col("one") < F.col("two")))
+             .where(F.col("one_size") / F.col("two_size") >= least).select("one", "two").distinct())
+
+    @F.pandas_udf("double")
+    def alike(one: pd.Series, two: pd.Series) -> pd.Series:
+        return pd.Series([likeness(a, b, least) for a, b in zip(one, two)], dtype="float64")
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), F.col("doc_id").alias(f"{name}_id"),
+                           F.col("signatures").alias(f"{name}_set"))
+
+    near = (pairs.join(side("one"), "one").join(side("two"), "two")
+            .select(F.least("one_id", "two_id").alias("doc_id"), F.greatest("one_id", "two_id").alias("near_id"),
+                    alike("one_set", "two_set").alias("likeness"))
+            .where("likeness > 0 and doc_id < near_id"))
+    return equal.union(near).groupBy("doc_id", "near_id").agg(F.max("likeness").alias("likeness"))
+
+
 def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, with their likeness."""
     runs = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -216,6 +216,28 @@ def test_spots_of_text_without_anchors():
             assert len(np.intersect1d(own, other)) > 0.4 * len(own)
 
 
+def test_near_documents_match_brute_force(spark):
+    rng = random.Random(4)
+    texts = []
+    for _ in range(40):
+        words = [rng.choice(["the", "of", "a", *(f"w{k}" for k in range(30))]) for _ in range(rng.randint(3, 120))]
+        texts.append(" ".join(words))
+        for _ in range(3):                # copies of which a part is cut or changed
+            copy = words[:rng.randint(len(words) // 2, len(words))]
+            copy[rng.randrange(len(copy))] = "changed"
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    sets = [spots.spots(t) for t in texts]
+    first = [next(a for a in range(len(sets)) if np.array_equal(sets[a], own)) for own in sets]
+    expected = {(a, b): spots.likeness(sets[a], sets[b]) for b in range(len(sets)) for a in range(b)
+                if first[a] == a and first[b] in (a, b)}
+    docs = spark.createDataFrame([*enumerate(texts), (900, texts[0]), (None, texts[0])], "doc_id long, text string")
+    for least in (0.5, 0.8):
+        found = {(r.doc_id, r.near_id): r.likeness for r in spots.near_documents(docs, least).collect()}
+        assert found.pop((0, 900)) == 1.0
+        assert found == {pair: value for pair, value in expected.items() if value >= least} and len(found) > 20
+
+
 def test_licence_places(spark):
     rows = [(1, "Under the MIT License. CC BY-NC, cc by nc"), (2, "mit"), (3, None), (4, "apache license, version 2.0")]
     found = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
