@@ -18,7 +18,7 @@ BASE_PHRASES = [
     ("cc by nc", "cc-by-nc"),
 ]
 
-# further notices: longer templates and the phrase that must stand in them word for word
+# further notices: templates and the phrase that must stand in them word for word
 NOTICES = [
     ("this work is licensed under the gnu general public license version 3",
      "gnu general public license version 3", "gpl-3"),
@@ -34,6 +34,30 @@ NOTICES = [
      "permission is hereby granted free of charge", "mit"),
 ]
 
+# short wordings in common use, each of which is a notice by itself
+WORDINGS = {
+    "gpl-3": ["gnu general public license as published by the free software foundation either version 3",
+              "gnu general public license as published by the free software foundation version 3",
+              "under the gnu general public license version 3", "of the gnu general public license version 3",
+              "gnu general public license v3", "under the gnu gpl v3", "under the gpl v3", "under the gplv3",
+              "license identifier gpl 3 0"],
+    "gpl-2": ["gnu general public license as published by the free software foundation either version 2",
+              "gnu general public license as published by the free software foundation version 2",
+              "under the gnu general public license version 2", "of the gnu general public license version 2",
+              "gnu general public license v2", "under the gnu gpl v2", "under the gpl v2", "under the gplv2",
+              "license identifier gpl 2 0"],
+    "lgpl": ["under the gnu lesser general public license", "terms of the gnu lesser general public license",
+             "terms of the gnu library general public license", "under the lgpl", "license identifier lgpl"],
+    "mpl": ["under the mozilla public license", "terms of the mozilla public license", "under the mpl",
+            "license identifier mpl"],
+    "bsd": ["under the bsd license", "under a bsd style license", "under the bsd 3 clause", "under the bsd 2 clause",
+            "governed by a bsd style license", "license identifier bsd"],
+    "mit": ["license identifier mit", "under the terms of the mit license"],
+    "apache-2": ["under the apache 2 0 license", "under the apache license 2 0", "license identifier apache 2 0"],
+    "cc-by-nc": ["creative commons attribution noncommercial", "creative commons attribution non commercial"],
+}
+NOTICES += [(words, words, label) for label, wordings in WORDINGS.items() for words in wordings]
+
 
 def notice_words(text: Column) -> Column:
     """Words of a text: runs of digits, letters and non-ASCII characters, A-Z lower-cased."""

@@ -243,3 +243,17 @@ def test_licence_places(spark):
     found = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (found[1].n_base, found[1].first_word, found[1].last_word, found[1].base_labels) == (3, 0, 7, "cc-by-nc,mit")
     assert found[4].labels == "apache-2" and found[2].n_base == found[3].n_base == 0 and found[3].n_words == 0
+
+
+def test_common_licence_wordings(spark):
+    header = ("under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation, "
+              "either version {} of the License, or (at your option) any later version.")
+    texts = {header.format("", 3): "gpl-3", header.format("", 2): "gpl-2", header.format("Lesser ", 3): "lgpl",
+             "Licensed under the Mozilla Public License 2.0": "mpl", "// SPDX-License-Identifier: MIT": "mit",
+             "Use of this source code is governed by a BSD-style license": "bsd",
+             "Licensed under the Apache License, Version 2.0": "apache-2",
+             "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+             "They wrote about the Mozilla Public License and the general public.": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licences.scan_licences(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == list(texts.values())
