@@ -133,7 +133,7 @@ def compare_with_edits(docs: DataFrame, runs: int) -> DataFrame:
     by id.  Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
     ``near_edited`` and ``near_next``, the likeness of the document to its edited text and to the next
     document.  Null texts count as empty.  A single document is followed by itself.  Rows with a
-    null id have no place in the order and are left out.
+    null id have no place in the order: they have ``n_chars`` and ``fingerprint``, and null elsewhere.
     """
     known: dict[str, np.ndarray] = {}
 
@@ -147,8 +147,17 @@ def compare_with_edits(docs: DataFrame, runs: int) -> DataFrame:
         return (doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), fingerprint(own),
                 fingerprint(other), likeness(own, other), likeness(own, after))
 
-    return with_following(docs, runs, each, "doc_id long, n_chars long, edited_sha256 string, "
-                          "fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    @F.pandas_udf("string")
+    def own_fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(spots(t)) for t in texts], dtype=object)
+
+    compared = with_following(docs, runs, each, "doc_id long, n_chars long, edited_sha256 string, "
+                              "fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    text = F.coalesce(docs["text"], F.lit(""))
+    unplaced = docs.where(docs["doc_id"].cast("long").isNull()).select(
+        F.lit(None).cast("long").alias("doc_id"), F.char_length(text).cast("long").alias("n_chars"),
+        own_fingerprint(text).alias("fingerprint"))
+    return compared.unionByName(unplaced, allowMissingColumns=True)
 
 
 def near_documents(docs: DataFrame, least: float = 0.6, id_col: str = "doc_id",

@@ -204,6 +204,8 @@ def test_spots_follow_the_next_document(docs, texts):
         changed = spots.edited(text, own[(k + 1) % len(own)])
         assert rows[k].edited_sha256 == hashlib.sha256(changed.encode()).hexdigest()
     assert rows[8].near_next == 1.0 and rows[8].fingerprint == rows[9].fingerprint
+    assert rows[None].fingerprint == spots.fingerprint(spots.spots("no id"))
+    assert rows[None].n_chars == 5 and rows[None].edited_sha256 is rows[None].near_next is None
 
 
 def test_spots_of_text_without_anchors():
