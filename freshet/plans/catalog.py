@@ -67,7 +67,7 @@ def site_catalog_of(sites: DataFrame, lines: DataFrame, divisions: DataFrame,
 
 def write_site_catalog(catalog: DataFrame, path: str) -> None:
     """Persist the catalog once; feature jobs read it back instead of redoing geometry."""
-    catalog.coalesce(1).write.mode("overwrite").parquet(path)
+    catalog.write.mode("overwrite").parquet(path)
 
 
 def station_points(meta: DataFrame) -> DataFrame:

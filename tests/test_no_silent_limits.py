@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.functions.geo import CONUS_ALBERS, albers_ground_km, haversine_km_py
-from freshet.plans import features, grids, models
+from freshet.plans import catalog, features, grids, models
 from freshet.plans.baseline import moving_average_forecast_of
 from freshet.sources.bulletins import parse_index_values
 from freshet.streaming import sensor_load
@@ -104,3 +104,10 @@ def test_revision_to_missing_removes_the_daily_mean(spark, scratch):
              ("b", 3, "RAIN", at, 7.0, at + dt.timedelta(hours=1))], schema), table, daily)
     assert [(r.station_id, r.mean_value) for r in sensor_load.read_daily_means(spark, daily).collect()] == [("b", 7.0)]
     assert sensor_load.read_readings(spark, table).count() == 2
+
+
+def test_site_catalog_is_written_in_parallel(spark, scratch):
+    path = os.path.join(scratch, "catalog")
+    catalog.write_site_catalog(spark.range(100).repartition(4), path)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 4
+    assert spark.read.parquet(path).count() == 100
