@@ -85,12 +85,14 @@ def number_from_end(history: DataFrame, keys: Sequence[str], order: Sequence[Col
 def last_rows_features(history: DataFrame, keys: Sequence[str], order: Sequence[Column],
                        columns: Mapping[str, str] | Sequence[str],
                        registry: Mapping[str, tuple | Callable] = VOLUME_HISTORY_REGISTRY,
-                       max_rows: int = 100) -> DataFrame:
+                       max_rows: int = 100,
+                       registries: Mapping[str, Mapping[str, tuple | Callable]] | None = None) -> DataFrame:
     """One row per group of ``keys`` with registry features of each value column.
 
     ``order`` sorts newest first and must be a total order within a group (ties make the
     positions undefined).  ``columns`` maps output prefix -> value column (a plain list
     uses the column name as prefix).  Output columns are ``<prefix>_<suffix>``.
+    ``registries`` gives single prefixes a registry of their own.
     """
     if not isinstance(columns, Mapping):
         columns = {c: c for c in columns}
@@ -104,6 +106,41 @@ def last_rows_features(history: DataFrame, keys: Sequence[str], order: Sequence[
     for prefix, value_col in columns.items():
         v = F.col(value_col).cast("double")
         nxt = F.col(f"{NEXT}_{prefix}").cast("double")
-        for suffix, spec in registry.items():
+        for suffix, spec in (registries or {}).get(prefix, registry).items():
             aggs.append(_spec_to_agg(spec, v, nxt).alias(f"{prefix}_{suffix}"))
     return frame.groupBy(*keys).agg(*aggs)
+
+
+def running_features(values: DataFrame, keys: Sequence[str], order: str, value: str,
+                     registry: Mapping[str, tuple], max_rows: int = 100) -> DataFrame:
+    """Add registry features of the series up to and including each row, as ``<suffix>``.
+
+    Where many points in time look back on one series, its summaries are computed once per row
+    here and picked up by an as-of join, instead of once per point in time.  ``order`` sorts oldest
+    first; rows without a value should be left out before.  Specs as in a registry: ``max``, ``min``,
+    ``mean``, ``std`` and ``ewm_alpha``/``ewm``, and ``autocorr``, over the newest ``max_rows`` rows.
+    """
+    series = Window.partitionBy(*keys).orderBy(order)
+    newest = lambda n: series.rowsBetween(1 - n, 0)
+    v, older = F.col(value), F.col(NEXT)
+    plain = {"max": F.max, "min": F.min, "mean": F.avg, "std": F.stddev_samp}
+
+    def feature(kind: str, n: float):
+        if kind in plain:
+            return plain[kind](v).over(newest(int(n)))
+        if kind in ("ewm", "ewm_alpha"):
+            keep = 1.0 - (2.0 / (n + 1.0) if kind == "ewm" else n)
+            sums = F.aggregate(
+                F.collect_list(v).over(newest(max_rows)), F.struct(F.lit(0.0).alias("v"), F.lit(0.0).alias("w")),
+                lambda s, x: F.struct((s["v"] * keep + x).alias("v"), (s["w"] * keep + 1.0).alias("w")))
+            return sums["v"] / sums["w"]
+        if kind == "autocorr":
+            pairs = newest(max_rows - 1)  # the oldest row kept has no older one
+            mine = F.when(older.isNotNull(), v)
+            spread = F.stddev_pop(mine).over(pairs) * F.stddev_pop(older).over(pairs)
+            return F.when(F.count(older).over(pairs) >= 3,
+                          F.try_divide(F.covar_pop(mine, older).over(pairs), spread))
+        raise ValueError(f"unknown feature spec {kind!r}")
+
+    paired = values.withColumn(NEXT, F.lag(value).over(series))
+    return paired.select(*values.columns, *[feature(*spec).alias(name) for name, spec in registry.items()])

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.functions.dates import fy_end, fy_start
+from freshet.functions.dates import fy_end, fy_start, utc_date, water_year
 from freshet.functions.geo import albers_xy, lambert_xy
 from freshet.operators.spatial import (buffer_margin_deg, distance_to_ring, pairs_within_km,
                                        point_inside_or_on, polygon_pairs_sharing_point,
                                        project_ring, with_bbox_cells)
 from freshet.plans.spine import domain_sites
 from freshet.sources.bulletins import parse_division_lines
+from freshet.sources.snow import fy_from_file, station_from_file
 from freshet.sources.stations import station_catalog_of
 from freshet.session import new_work_path
 from freshet.tables import Tables
@@ -122,6 +123,32 @@ def station_fy_units(meta: DataFrame, years: tuple[int, int] = FY_RANGE) -> Data
                     fy_start("fy").alias("fy_start"), fy_end("fy").alias("fy_end")))
 
 
+def stored_units(snow_raw: DataFrame, sensor_raw: DataFrame) -> DataFrame:
+    """(station_id, fy) with any reading row stored, whatever its value."""
+    snow = snow_raw.select(station_from_file().alias("station_id"), fy_from_file().alias("fy"))
+    sensors = sensor_raw.select("station_id", water_year(utc_date("obs_time")).alias("fy"))
+    return snow.distinct().unionByName(sensors.distinct())
+
+
+def pending_station_downloads(spark: SparkSession, data_dir: str, years: tuple[int, int] = FY_RANGE,
+                              skip_existing: bool = True, out_path: str | None = None) -> DataFrame:
+    """Station-years still to fetch: stations in or near a site's basin, active in that water year,
+    without any data stored (or with ``skip_existing`` off, all of them).
+
+    The links between sites and stations are written once under ``out_path`` (default: a fresh folder in
+    the shared folder), since downloads are later filed by site."""
+    t = Tables(spark, data_dir)
+    links = station_basin_links_of(t.river_sites, t.station_meta)
+    path = out_path or new_work_path(spark, "station-links")
+    links.write.parquet(path)
+    linked = spark.read.schema(links.schema).parquet(path).select("station_id").distinct()
+    units = station_fy_units(t.station_meta, years).join(linked, "station_id", "left_semi")
+    if skip_existing:
+        units = units.join(stored_units(t.snow_daily, t.sensor_obs), ["station_id", "fy"], "left_anti")
+    return (units.join(t.station_meta.select("station_id", "network"), "station_id")
+            .select("station_id", "network", "fy", "fy_start", "fy_end"))
+
+
 def build_site_catalog(spark: SparkSession, data_dir: str,
                        out_path: str | None = None) -> DataFrame:
     """Domain sites with nearby climate divisions and divisions overlapping the basin,

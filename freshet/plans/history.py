@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import issue_window_start, month_start, water_year
@@ -58,25 +58,37 @@ def volume_history_of(requests: DataFrame, flow: DataFrame, max_rows: int = 100,
     return out
 
 
+def daily_flow(discharge: DataFrame) -> DataFrame:
+    """(site_id, obs_date, fy, q) with NaN as null."""
+    return discharge.select("site_id", "obs_date", water_year("obs_date").alias("fy"),
+                            F.nanvl("discharge_cfs_mean", F.lit(None)).alias("q"))
+
+
+def visible_discharge(reqs: DataFrame, flow: DataFrame) -> DataFrame:
+    """The ``flow`` rows (site_id, obs_date, fy, ...) that each request may use.
+
+    The visible window [Oct 1 of year-1, issue_date) covers one water year (two for an
+    October-December issue date); each request lists them, so the join is an equi-join on
+    (site_id, fy) whose fan-out is bounded by the requests per site and year."""
+    req_fy = reqs.withColumn("fy", F.explode(F.sequence(
+        F.year("issue_date"), water_year(F.date_sub("issue_date", 1)))))
+    return (req_fy.join(flow, ["site_id", "fy"], "inner")
+            .where((F.col("obs_date") >= issue_window_start("issue_date"))
+                   & (F.col("obs_date") < F.col("issue_date"))))
+
+
+def mean_of_last_days(days: int):
+    return F.avg(F.when(F.col("obs_date") >= F.date_sub("issue_date", days), F.col("q")))
+
+
 def discharge_history_of(requests: DataFrame, discharge: DataFrame) -> DataFrame:
     """Per request: visible daily discharge rows of the water year and a short summary."""
     reqs = distinct_requests(requests).select("site_id", "issue_date")
-    d = discharge.select("site_id", "obs_date", water_year("obs_date").alias("fy"),
-                         F.nanvl("discharge_cfs_mean", F.lit(None)).alias("q"))
-    # The visible window [Oct 1 of year-1, issue_date) covers one water year (two for an
-    # October-December issue date); each request lists them, so the join is an equi-join on
-    # (site_id, fy) whose fan-out is bounded by the requests per site and year.
-    req_fy = reqs.withColumn("fy", F.explode(F.sequence(
-        F.year("issue_date"), water_year(F.date_sub("issue_date", 1)))))
-    vis = (req_fy.join(d, ["site_id", "fy"], "inner")
-           .where((F.col("obs_date") >= issue_window_start("issue_date"))
-                  & (F.col("obs_date") < F.col("issue_date"))))
-    agg = vis.groupBy("site_id", "issue_date").agg(
+    agg = visible_discharge(reqs, daily_flow(discharge)).groupBy("site_id", "issue_date").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.count("q").alias("n_valid"),
         F.max(F.when(F.col("q").isNotNull(), F.struct("obs_date", "q"))).alias("last"),
-        F.avg(F.when(F.col("obs_date") >= F.date_sub("issue_date", 7), F.col("q")))
-        .alias("mean_7d"))
+        mean_of_last_days(7).alias("mean_7d"))
     return (reqs.join(agg, ["site_id", "issue_date"], "left")
             .select("site_id", "issue_date",
                     F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
@@ -86,6 +98,26 @@ def discharge_history_of(requests: DataFrame, discharge: DataFrame) -> DataFrame
                     "mean_7d"))
 
 
+def discharge_features_of(requests: DataFrame, discharge: DataFrame) -> DataFrame:
+    """Per request at a gauged site: the newest visible discharge, means of the last 7 and 30 days,
+    and how far the newest lies above the site's mean on that calendar day in earlier years.
+
+    The climatology of a day only looks back, so it is a running mean over the years of each
+    calendar day, whose window never holds more rows than there are years."""
+    reqs = (distinct_requests(requests).select("site_id", "issue_date")
+            .join(discharge.select("site_id").distinct(), "site_id", "left_semi"))
+    flow = daily_flow(discharge).where(F.col("q").isNotNull())
+    earlier = (Window.partitionBy("site_id", F.month("obs_date"), F.dayofmonth("obs_date"))
+               .orderBy(F.year("obs_date")).rangeBetween(Window.unboundedPreceding, -1))
+    flow = flow.withColumn("usual", F.avg("q").over(earlier))
+    agg = visible_discharge(reqs, flow).groupBy("site_id", "issue_date").agg(
+        F.max(F.struct("obs_date", "q", "usual")).alias("last"),
+        mean_of_last_days(7).alias("mean_7d"), mean_of_last_days(30).alias("mean_30d"))
+    return (reqs.join(agg, ["site_id", "issue_date"], "left")
+            .select("site_id", "issue_date", F.col("last.q").alias("last_value"), "mean_7d", "mean_30d",
+                    (F.col("last.q") - F.col("last.usual")).alias("anomaly")))
+
+
 def naturalized_flow_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume rows of each requested site visible on its issue date."""
     t = Tables(spark, data_dir)
@@ -104,6 +136,12 @@ def discharge_history_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     return discharge_history_of(t.forecast_requests, t.daily_discharge)
 
 
+def discharge_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest discharge, its recent means and its anomaly before each issue date at gauged sites."""
+    t = Tables(spark, data_dir)
+    return discharge_features_of(t.forecast_requests, t.daily_discharge)
+
+
 def _range(n: int):
     """Registry entry: max - min of the non-null values in positions 1..n."""
     def agg(v, pos, _next):

@@ -1,13 +1,4 @@
 -- Ten nearest SNTL stations not lower than the site, closer than 200 km.
-WITH p AS (
-  SELECT s.site_id, t.station_id,
-         2 * 6367.3 * asin(sqrt(least(1.0,
-           pow(sin(radians(t.latitude - s.latitude) / 2), 2)
-           + cos(radians(s.latitude)) * cos(radians(t.latitude))
-             * pow(sin(radians(t.longitude - s.longitude) / 2), 2)))) AS distance_km
-  FROM river_sites s CROSS JOIN station_meta t
-  WHERE t.network = 'SNTL'
-    AND TRY_CAST(trim(replace(t.elevation_ft, ',', '')) AS DOUBLE) >= s.elevation_ft),
-r AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY distance_km, station_id) AS rank
-      FROM p WHERE distance_km < 200)
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY distance_km, station_id) AS rank
+           FROM /*@_higher_snow_stations*/)
 SELECT site_id, station_id, distance_km, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10

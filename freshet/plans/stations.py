@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from freshet.functions.dates import utc_date
 from freshet.functions.geo import albers_ground_km, albers_xy
 from freshet.operators.asof import asof_join, newest_per_period
+from freshet.operators.lastrows import last_rows_features
 from freshet.operators.spatial import nearest_k, pairs_within_km, point_inside_or_on
 from freshet.plans.catalog import station_points
 from freshet.plans.spine import distinct_requests
@@ -32,6 +33,16 @@ SENSOR_LOOKBACK_DAYS, SENSOR_MAX_KM, SENSOR_TOP_K = 30, 150.0, 10
 SENSOR_QUORUM = 0.9          # share of look-back days a sensor must report
 SENSOR_IQR_SCALE = 2.0
 SNOW_FEATURES = {c: c.replace("_daily", "_mean") for c in READING_COLUMNS}
+# Course of the readings of one station over its look-back window, by variable.
+_COURSE = {"last": ("last",), "roll_max": ("max", SNOW_LOOKBACK_DAYS), "roll_mean": ("mean", SNOW_LOOKBACK_DAYS),
+           "roll_std": ("std", SNOW_LOOKBACK_DAYS), "autocorr": ("autocorr", 1)}
+SNOW_SERIES = {
+    "wteq": _COURSE, "snwd": {"last": ("last",)}, "prec": _COURSE, "tmax": {"last": ("last",)},
+    "tmin": {"last": ("last",)},
+    "tavg": {"last": ("last",), "roll_max": ("max", SNOW_LOOKBACK_DAYS), "roll_min": ("min", SNOW_LOOKBACK_DAYS),
+             "ewm_mean": ("ewm_alpha", 0.125)}}
+SNOW_SERIES_COLUMNS = [f"{v}_last" for v in SNOW_SERIES] + [
+    f"{v}_{name}" for v, registry in SNOW_SERIES.items() for name in registry if name != "last"]
 
 
 def site_points(sites: DataFrame) -> DataFrame:
@@ -71,15 +82,19 @@ def idw(value: Column, distance: Column) -> Column:
     return F.coalesce(at_zero, weighted)
 
 
+def snow_window_rows(req_station: DataFrame, snow: DataFrame,
+                     days: int = SNOW_LOOKBACK_DAYS) -> DataFrame:
+    """The reading rows of each (station_id, issue_date) in its look-back days."""
+    keys = req_station.select("station_id", "issue_date").distinct()
+    return window_days(keys, "issue_date", days).join(
+        snow.select("station_id", "date", *READING_COLUMNS), ["station_id", "date"], "inner")
+
+
 def snow_window_means(req_station: DataFrame, snow: DataFrame,
                       days: int = SNOW_LOOKBACK_DAYS) -> DataFrame:
     """Per (station_id, issue_date): mean of each reading column over the look-back days
     and the number of reading rows."""
-    keys = req_station.select("station_id", "issue_date").distinct()
-    wins = window_days(keys, "issue_date", days)
-    joined = wins.join(snow.select("station_id", "date", *READING_COLUMNS),
-                       ["station_id", "date"], "inner")
-    return joined.groupBy("station_id", "issue_date").agg(
+    return snow_window_rows(req_station, snow, days).groupBy("station_id", "issue_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.avg(c).alias(c) for c in READING_COLUMNS])
 
@@ -121,15 +136,75 @@ def snow_features_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
                       F.coalesce("n_stations", F.lit(0)).cast("long").alias("n_stations"))
 
 
+def requests_with_snow_stations(requests: DataFrame, sites: DataFrame, meta: DataFrame,
+                                snow_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(requests with their chosen stations, clean readings of these stations)."""
+    chosen = nearest_stations_of(sites, meta, SNOW_TOP_K, SNOW_MAX_KM, "SNTL")
+    reqs = distinct_requests(requests).select("site_id", "issue_date")
+    return (reqs.join(chosen, "site_id", "inner"),
+            clean_snow_daily(snow_raw, chosen.select("station_id").distinct()))
+
+
+def snow_series_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
+                   snow_raw: DataFrame) -> DataFrame:
+    """Course of the readings before each issue date: summaries of each station's window rows,
+    computed once per (station, issue date), then weighted by distance per request."""
+    req_st, snow = requests_with_snow_stations(requests, sites, meta, snow_raw)
+    per_station = last_rows_features(
+        snow_window_rows(req_st, snow), ["station_id", "issue_date"], [F.col("date").desc()],
+        {v: f"{v}_daily" for v in SNOW_SERIES}, registries=SNOW_SERIES, max_rows=SNOW_LOOKBACK_DAYS)
+    per_site = (req_st.join(per_station, ["station_id", "issue_date"], "inner")
+                .groupBy("site_id", "issue_date")
+                .agg(*[idw(F.col(c), F.col("distance_km")).alias(c) for c in SNOW_SERIES_COLUMNS]))
+    return (distinct_requests(requests).select("site_id", "issue_date")
+            .join(per_site, ["site_id", "issue_date"], "left")
+            .select("site_id", "issue_date", *SNOW_SERIES_COLUMNS))
+
+
+def snow_features_by_pair_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
+                             snow_raw: DataFrame, k: int = SNOW_TOP_K,
+                             max_km: float = SNOW_MAX_KM) -> DataFrame:
+    """Snow means where the ``k`` nearest are counted over pairs of station and variable.
+
+    A station with readings makes one pair at least, so the first ``k`` pairs lie within the ``k``
+    nearest stations that have any; only those are unfolded into pairs."""
+    reqs = distinct_requests(requests).select("site_id", "issue_date")
+    cand = eligible_pairs(sites, meta, "SNTL", max_km, inclusive=False) \
+        .select("site_id", "station_id", "distance_km")
+    req_st = reqs.join(cand, "site_id", "inner")
+    means = snow_window_means(req_st, clean_snow_daily(snow_raw, cand.select("station_id").distinct()))
+    reporting = means.where(F.coalesce(*READING_COLUMNS).isNotNull())
+    near = nearest_k(req_st.join(reporting, ["station_id", "issue_date"], "inner"),
+                     ["site_id", "issue_date"], k, [F.col("distance_km"), F.col("station_id")])
+    variables = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("m")) for c in READING_COLUMNS])
+    pairs = (near.select("site_id", "issue_date", "station_id", "distance_km", F.explode(variables).alias("p"))
+             .select("site_id", "issue_date", "station_id", "distance_km", "p.variable", "p.m")
+             .where(F.col("m").isNotNull()))
+    used = nearest_k(pairs, ["site_id", "issue_date"], k,
+                     [F.col("distance_km"), F.col("station_id"), F.col("variable")])
+    feats = used.groupBy("site_id", "issue_date").agg(
+        *[idw(F.when(F.col("variable") == c, F.col("m")), F.col("distance_km")).alias(o)
+          for c, o in SNOW_FEATURES.items()],
+        F.count_distinct("station_id").alias("n_stations"))
+    return (reqs.join(feats, ["site_id", "issue_date"], "left")
+            .select("site_id", "issue_date", *SNOW_FEATURES.values(),
+                    F.coalesce("n_stations", F.lit(0)).cast("long").alias("n_stations")))
+
+
 def reading_days(readings: DataFrame) -> DataFrame:
     return readings.withColumn("date", utc_date("obs_time"))
 
 
-def sensor_features_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
-                       sensor_raw: DataFrame, days: int = SENSOR_LOOKBACK_DAYS,
-                       max_km: float = SENSOR_MAX_KM, k: int = SENSOR_TOP_K,
-                       quorum: float = SENSOR_QUORUM,
-                       scale: float = SENSOR_IQR_SCALE) -> DataFrame:
+def sensor_pairs_used(requests: DataFrame, sites: DataFrame, meta: DataFrame,
+                      sensor_raw: DataFrame, days: int = SENSOR_LOOKBACK_DAYS,
+                      max_km: float = SENSOR_MAX_KM, k: int = SENSOR_TOP_K,
+                      quorum: float = SENSOR_QUORUM, scale: float = SENSOR_IQR_SCALE) -> DataFrame:
+    """The station and sensor pairs behind each request's sensor features, with the fenced mean
+    ``m`` of their look-back days and their distance.
+
+    Readings are first reduced to equal values per day, and then per window, with their count.
+    Quartiles, fence and mean are taken over these counted values, so the readings of a station that
+    reports every few seconds are never gathered in one task."""
     reqs = distinct_requests(requests).select("site_id", "issue_date")
     cand = eligible_pairs(sites, meta, "CDEC", max_km, inclusive=True) \
         .select("site_id", "station_id", "distance_km")
@@ -139,28 +214,57 @@ def sensor_features_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
     # repeat of a reading key has the same station, so the choice per key is unchanged
     used = cand.select("station_id").distinct()
     raw = sensor_raw.join(used, "station_id", "left_semi")
-    readings = reading_days(clean_readings(raw)).where(F.col("value").isNotNull()) \
-        .select("station_id", "sensor_num", "sensor_type", "date", "value")
-    win = window_days(keys, "issue_date", days).join(readings, ["station_id", "date"], "inner")
-    grp = Window.partitionBy("station_id", "sensor_num", "issue_date")
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75))).over(grp)
-    fenced = (win.withColumn("_q", q)
-              .withColumn("_iqr", F.col("_q")[1] - F.col("_q")[0])
-              .where((F.col("value") >= F.col("_q")[0] - scale * F.col("_iqr"))
-                     & (F.col("value") <= F.col("_q")[1] + scale * F.col("_iqr"))))
-    pair_stats = (fenced.groupBy("station_id", "sensor_num", "issue_date")
-                  .agg(F.avg("value").alias("m"), F.count("value").alias("n"),
+    daily = (reading_days(clean_readings(raw)).where(F.col("value").isNotNull())
+             .groupBy("station_id", "sensor_num", "date", "value")
+             .agg(F.count(F.lit(1)).alias("n"), F.max("sensor_type").alias("sensor_type")))
+    pair = ["station_id", "sensor_num", "issue_date"]
+    counted = (window_days(keys, "issue_date", days).join(daily, ["station_id", "date"], "inner")
+               .groupBy(*pair, "value")
+               .agg(F.sum("n").alias("n"), F.max("sensor_type").alias("sensor_type")))
+    quartiles = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("n"))
+    fences = counted.groupBy(*pair).agg(quartiles.alias("q"))
+    margin = scale * (F.col("q")[1] - F.col("q")[0])
+    pair_stats = (counted.join(fences, pair, "inner")
+                  .where(F.col("value").between(F.col("q")[0] - margin, F.col("q")[1] + margin))
+                  .groupBy(*pair)
+                  .agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("m"), F.sum("n").alias("n"),
                        F.max("sensor_type").alias("sensor_type"))
                   .where(F.col("n") >= quorum * days))
-    ranked = nearest_k(req_st.join(pair_stats, ["station_id", "issue_date"], "inner"),
-                       ["site_id", "issue_date"], k,
-                       [F.col("distance_km"), F.col("station_id"), F.col("sensor_num")])
-    return (ranked.groupBy("site_id", "issue_date", "sensor_type")
+    return nearest_k(req_st.join(pair_stats, ["station_id", "issue_date"], "inner"),
+                     ["site_id", "issue_date"], k,
+                     [F.col("distance_km"), F.col("station_id"), F.col("sensor_num")])
+
+
+def sensor_features_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
+                       sensor_raw: DataFrame, **options) -> DataFrame:
+    """Per request and sensor type: weighted mean of the pairs used (options as there)."""
+    return (sensor_pairs_used(requests, sites, meta, sensor_raw, **options)
+            .groupBy("site_id", "issue_date", "sensor_type")
             .agg(idw(F.col("m"), F.col("distance_km")).alias("value"),
                  F.count(F.lit(1)).alias("n_stations"),
                  F.avg("distance_km").alias("distance_km")))
 
 
+def station_positions_of(used: DataFrame, meta: DataFrame) -> DataFrame:
+    """Weighted elevation, position and distance per request and ``station_kind`` of the stations in
+    ``used`` (site_id, issue_date, station_kind, station_id, distance_km)."""
+    where = station_points(meta).select(
+        "station_id", F.col("station_elev").alias("elevation_ft"), F.col("station_lat").alias("latitude"),
+        F.col("station_lon").alias("longitude"))
+    d = F.col("distance_km")
+    return (used.join(where, "station_id", "inner").groupBy("site_id", "issue_date", "station_kind")
+            .agg(*[idw(F.col(c), d).alias(c) for c in ("elevation_ft", "latitude", "longitude")],
+                 idw(d, d).alias("distance_km")))
+
+
+def snow_stations_used(requests: DataFrame, sites: DataFrame, meta: DataFrame,
+                       snow_raw: DataFrame) -> DataFrame:
+    """The chosen snow stations of each request that have a reading row in its window."""
+    req_st, snow = requests_with_snow_stations(requests, sites, meta, snow_raw)
+    reporting = snow_window_rows(req_st, snow).select("station_id", "issue_date").distinct()
+    return req_st.join(reporting, ["station_id", "issue_date"], "left_semi")
+
+
 def asof_reading_of(requests: DataFrame, sites: DataFrame, meta: DataFrame,
                     sensor_raw: DataFrame, sensor_num: int = 3, max_km: float = SENSOR_MAX_KM,
                     network: str = "CDEC") -> DataFrame:
@@ -247,3 +351,26 @@ def pixel_coordinates(spark: SparkSession, data_dir: str, area_km: float = 200.0
     """Stations near each site as pixel coordinates of a site-centred image."""
     t = Tables(spark, data_dir)
     return pixel_coordinates_of(t.river_sites, t.station_meta, area_km, size)
+
+
+def snow_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course of snow, precipitation and temperature at the ten nearest higher snow stations over
+    the fifteen days before each issue date."""
+    t = Tables(spark, data_dir)
+    return snow_series_of(t.forecast_requests, t.river_sites, t.station_meta, t.snow_daily)
+
+
+def snow_station_features_stations_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As snow_station_features, with the ten nearest counted over pairs of station and variable."""
+    t = Tables(spark, data_dir)
+    return snow_features_by_pair_of(t.forecast_requests, t.river_sites, t.station_meta, t.snow_daily)
+
+
+def station_position_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stations behind each request's snow and sensor features lie, per kind of station."""
+    t = Tables(spark, data_dir)
+    args = (t.forecast_requests, t.river_sites, t.station_meta)
+    columns = ["site_id", "issue_date", "station_kind", "station_id", "distance_km"]
+    snow = snow_stations_used(*args, t.snow_daily).withColumn("station_kind", F.lit("snow"))
+    sensors = sensor_pairs_used(*args, t.sensor_obs).withColumnRenamed("sensor_type", "station_kind")
+    return station_positions_of(snow.select(*columns).unionByName(sensors.select(*columns)), t.station_meta)

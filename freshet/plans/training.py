@@ -24,6 +24,7 @@ N_FOLDS = 5
 DEFAULT_SEED = 42
 STD_GUARD = 1e-8
 Z_CLIP = 5.0
+OUTLIER_SCALE = 3.0
 
 
 def training_rows(t: Tables, cutoff: int = 1951) -> DataFrame:
@@ -119,6 +120,42 @@ def inverse_normalizer(pred: Column, mode: str, mean: Column, std: Column) -> Co
     return F.transform(pred, lambda p: p * (std + STD_GUARD) + mean)
 
 
+def _spread(x: str) -> Column:
+    """Mean, standard deviation and whether several rows all hold the same value."""
+    c = F.col(x)
+    parts = {"mean": F.avg(c), "std": F.stddev_samp(c), "flat": (F.min(c) == F.max(c)) & (F.count(c) > 1)}
+    return F.struct(*[p.alias(n) for n, p in parts.items()]).alias(x)
+
+
+def _standard(x: str, stats: Column) -> Column:
+    """Clipped z-score of column ``x`` with the statistics of :func:`_spread`."""
+    z = clip((F.col(x) - stats["mean"]) / (stats["std"] + STD_GUARD), Z_CLIP)
+    return F.when(stats["flat"] & F.col(x).isNotNull(), F.lit(0.0)).otherwise(z)
+
+
+def prepared_rows_of(rows: DataFrame, sites: DataFrame, scale: float = OUTLIER_SCALE) -> DataFrame:
+    """Training rows without outlying seasonal volumes, target and site attributes scaled.
+
+    A site's rows are kept within ``scale`` interquartile ranges of its quartiles.  All statistics are
+    fitted on the rows before that, so that scaling does not depend on what is dropped."""
+    attributes = {"latitude": "latitude", "longitude": "longitude", "elevation_ft": "elevation",
+                  "basin_area_km2": "area"}
+    full = rows.join(sites.select("site_id", *attributes), "site_id", "left")
+    q = F.percentile("volume", F.array(F.lit(0.25), F.lit(0.75)))
+    own = rows.groupBy("site_id").agg(q.alias("q"), _spread("volume").alias("own"))
+    every = full.select(F.struct(*[_spread(c) for c in ("volume", *attributes)])).scalar()
+    margin = scale * (F.col("q")[1] - F.col("q")[0])
+    kept = (full.join(own, "site_id", "inner")
+            .where(F.col("volume").between(F.col("q")[0] - margin, F.col("q")[1] + margin))
+            .withColumn("every", every))
+    area = F.col("basin_area_km2")
+    return kept.select(
+        "site_id", "issue_date", "volume", _standard("volume", F.col("own")).alias("target_site"),
+        _standard("volume", F.col("every.volume")).alias("target_global"),
+        F.try_divide(F.col("volume"), area * area * area).alias("target_area"),
+        *[_standard(c, F.col(f"every.{c}")).alias(f"{name}_z") for c, name in attributes.items()])
+
+
 def categorical_codes_of(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Codes = 1-based position in the sorted categories of the training rows; 0 unseen.
     The category lists are bounded by the number of sites and months."""
@@ -186,3 +223,9 @@ def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site and issue-month codes fitted on training rows; unseen values get 0."""
     t = Tables(spark, data_dir)
     return categorical_codes_of(t.forecast_requests, training_rows(t))
+
+
+def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows without outlying volumes, scaled by site, global and basin-area statistics."""
+    t = Tables(spark, data_dir)
+    return prepared_rows_of(training_rows(t), t.river_sites)

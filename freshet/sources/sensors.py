@@ -67,17 +67,22 @@ def write_readings(readings: DataFrame, table_path: str, quarantine_path: str) -
      .write.mode("overwrite").partitionBy("fy").parquet(quarantine_path))
 
 
+def stored_readings(readings: DataFrame, base: str) -> DataFrame:
+    """Write clean readings below ``base``, in-window ones apart from the quarantined, and return both
+    as stored, read with the explicit schema so partition values are never re-typed by inference."""
+    table, quarantine = os.path.join(base, "readings"), os.path.join(base, "quarantine")
+    readings = readings.persist()         # two writes, one pass over the raw rows
+    write_readings(readings, table, quarantine)
+    readings.unpersist()
+    read = lambda path: readings.sparkSession.read.schema(readings.schema).parquet(path)
+    return read(table).unionByName(read(quarantine)).select(*READING_COLUMNS)
+
+
 def ingest_sensor_readings(spark: SparkSession, data_dir: str,
                            out_path: str | None = None) -> DataFrame:
     """Clean readings: unique key, newest arrival wins, -9999 as null, fy and window flag.
 
     The in-window readings are written partitioned by (fy, station_id) and the others to a
-    quarantine table, both under ``out_path`` (default: a fresh folder in the shared
-    folder); the result is the union of the two tables as stored, read with the explicit
-    schema so partition values are never re-typed by inference."""
+    quarantine table, both under ``out_path`` (default: a fresh folder in the shared folder)."""
     readings = clean_readings(Tables(spark, data_dir).sensor_obs)
-    base = out_path or new_work_path(spark, "sensor-readings")
-    table, quarantine = os.path.join(base, "readings"), os.path.join(base, "quarantine")
-    write_readings(readings, table, quarantine)
-    read = lambda path: spark.read.schema(readings.schema).parquet(path)
-    return read(table).unionByName(read(quarantine)).select(*READING_COLUMNS)
+    return stored_readings(readings, out_path or new_work_path(spark, "sensor-readings"))

@@ -45,11 +45,16 @@ RAW_SENSOR_SCHEMA = T.StructType([
 PARTITIONS = ["fy", "station_id"]
 STORED = ["station_id", "sensor_num", "sensor_type", "obs_time", "value", "loaded_at"]
 DAILY_COLUMNS = ("station_id", "sensor_num", "day", "mean_value", "n")
+# Schemas of the stored tables.  Without them Spark guesses the types of the folder names, and a
+# station ``0123`` would come back as number 123.
+TABLE_SCHEMA = ("station_id string, sensor_num int, sensor_type string, obs_time timestamp, value double, "
+                "loaded_at timestamp, fy int, in_window boolean")
+DAILY_SCHEMA = "station_id string, sensor_num int, day date, mean_value double, n long, fy int"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(TABLE_SCHEMA).parquet(path)
     except AnalysisException:
         return None
 
@@ -115,8 +120,8 @@ def start_sensor_load(spark: SparkSession, landing_dir: str, table_path: str, da
 
 def read_readings(spark: SparkSession, table_path: str) -> DataFrame:
     """The clean reading table in its published column order."""
-    return spark.read.parquet(table_path).select(*READING_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*READING_COLUMNS)
 
 
 def read_daily_means(spark: SparkSession, daily_path: str) -> DataFrame:
-    return spark.read.parquet(daily_path).where("n > 0").select(*DAILY_COLUMNS)
+    return spark.read.schema(DAILY_SCHEMA).parquet(daily_path).where("n > 0").select(*DAILY_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "river_sites", "monthly_flow", "seasonal_volume", "station_meta", "snow_daily",
     "sensor_obs", "daily_discharge", "grid_values", "forecast_requests", "bulletin_lines",
-    "climate_divisions", "outlook_rows",
+    "climate_divisions", "outlook_rows", "submitted_forecasts",
 )
 
 
