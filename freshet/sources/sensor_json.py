@@ -55,10 +55,10 @@ def load_sensor_records(records: DataFrame, out_path: str | None = None) -> Data
     base = out_path or new_work_path(spark, "sensor-records")
     parsed_path = os.path.join(base, "parsed")
     parsed = parsed_records(records)
-    parsed.withColumn("record", F.when(~F.col("readable"), F.col("record"))) \\
+    parsed.withColumn("record", F.when(~F.col("readable"), F.col("record"))) \
         .write.partitionBy("readable").parquet(parsed_path)
     stored = spark.read.schema(parsed.schema).parquet(parsed_path)
     stored.where("NOT readable").select("record").write.parquet(os.path.join(base, "unreadable"))
-    stored.agg(F.count_if("readable").alias("read"), F.count_if(~F.col("readable")).alias("set_aside")) \\
+    stored.agg(F.count_if("readable").alias("read"), F.count_if(~F.col("readable")).alias("set_aside")) \
         .write.json(os.path.join(base, "report"))
     return stored_readings(clean_readings(stored.where("readable")), base)
