@@ -111,3 +111,10 @@ def test_site_catalog_is_written_in_parallel(spark, scratch):
     catalog.write_site_catalog(spark.range(100).repartition(4), path)
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 4
     assert spark.read.parquet(path).count() == 100
+
+
+def test_unknown_index_components_fail(spark):
+    long = spark.createDataFrame([("2020-01-01", "mjo", "INDEX_11", 1.0)],
+                                 "issue_date string, source string, component string, value double")
+    with pytest.raises(Exception, match="INDEX_11"):
+        features.wide_index_features(long).collect()
