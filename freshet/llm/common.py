@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.session import ensure_checkpoint_dir, new_work_path
@@ -27,6 +27,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def every_column(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, whatever characters their names hold."""
+    return [df["`" + name.replace("`", "``") + "`"] for name in df.columns]
+
+
 def packed(df: DataFrame, **keys: str) -> DataFrame:
     """The rows of ``df`` as one struct column ``row`` beside the given key columns.
 
@@ -34,7 +39,7 @@ def packed(df: DataFrame, **keys: str) -> DataFrame:
     is joined by the keys; ``select("row.*")`` gives them back.
     """
     return df.select(*(df[c].alias(name) for name, c in keys.items()),
-                     F.struct(*(df[c] for c in df.columns)).alias("row"))
+                     F.struct(*every_column(df)).alias("row"))
 
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

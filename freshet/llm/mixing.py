@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from freshet.llm.common import saved, table
+from freshet.llm.common import every_column, saved, table
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)    # 2**64 divided by the golden ratio
 SLOTS_AT_ONCE = 4096
@@ -188,7 +188,7 @@ def mixed_documents(docs: DataFrame, weights: tuple = (1, 2, 3), block: int = 10
     nth = Window.partitionBy("doc_key", "text_key").orderBy(F.lit(0))
     rows = docs.select(document_key(docs["doc_id"], docs["source"]).alias("doc_key"),
                        F.xxhash64(docs["text"]).alias("text_key"),
-                       F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+                       F.struct(*every_column(docs)).alias("row"))
     rows = rows.withColumn("nth", F.row_number().over(nth)).join(taken, ["doc_key", "text_key", "nth"])
     text = F.col("row")["text"]
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")

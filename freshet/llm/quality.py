@@ -97,13 +97,17 @@ class NeighbourVote:
         return cls(weights, axes, _unit(found @ (weights[:, None] * axes)), np.array(labels, np.float32))
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        """Mean label of the nearest examples, weighted by a power of their cosine."""
+        """Mean label of the nearest examples, weighted by a power of their cosine.
+
+        A text without terms is near no example and gets the mean label of all of them.
+        """
         found = np.stack([terms(t) for t in texts]).astype(np.float32) * self.weights
         cosines = np.clip(_unit(found @ self.axes) @ self.examples.T, 0, 1)
         count = min(self.neighbours, len(self.labels))
         near = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
         votes = np.take_along_axis(cosines, near, axis=1).astype(np.float64) ** self.sharpness + 1e-12
-        return np.clip((votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1), 0, 1)
+        voted = (votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1)
+        return np.clip(np.where(found.any(axis=1), voted, self.labels.mean()), 0, 1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -139,8 +143,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = MOST_EXAMPLE
 def quality_score(model: NeighbourVote | None, text: Column, block: int = 256) -> Column:
     """Score a text column from 0 (poor) to 1 (good), in blocks of ``block`` texts.
 
-    Null and empty texts are scored like any other, by the examples nearest to a text without
-    terms.  Without a model every score is 1, so that nothing is rejected unseen.
+    Null and empty texts get the mean label of all examples.  Without a model every score is 1, so
+    that nothing is rejected unseen.
     """
     if model is None:
         return F.lit(1.0)

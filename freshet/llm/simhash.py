@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from freshet.llm.components import connected_components
 
 SEED = 42
 LEAF = 128
+NODE = 4096                               # codes that an upper node may hold, about
 HASHED_AT_ONCE = 100_000
 
 
@@ -70,15 +72,20 @@ def near_codes(codes: DataFrame, bits: int = 4) -> DataFrame:
     ``codes`` has unique ``code`` values and a long ``id`` for each.  The result holds enough
     links ``a``, ``b`` between ids to connect every such pair, not each pair itself.
 
-    The 64 bits are cut into ``bits + 1`` masks; two near codes agree on all bits of at least
-    one of them.  Upper nodes are therefore the shared masked patterns.  Below each, codes
+    The 64 bits are cut into ``bits + k`` stretches; two near codes agree on all bits of at least
+    ``k`` of them.  Upper nodes are therefore the shared patterns under masks of ``k`` stretches
+    each.  The more codes there are, the larger ``k`` and the finer the nodes.  Below each, codes
     are sorted by Gray rank and cut into leaves of at most ``LEAF`` codes; a leaf factors out
     the bits on which all its codes agree.  Two leaves whose factored patterns alone differ
     in more than ``bits`` bits are dropped as a whole; only the others are compared code by
     code.
     """
-    cuts = [64 * k // (bits + 1) for k in range(bits + 2)]
-    masks = [((1 << hi) - 1) ^ ((1 << lo) - 1) for lo, hi in zip(cuts, cuts[1:])]
+    count, k = codes.count(), 1
+    while k < 4 and count >> 64 * k // (bits + k) > NODE:
+        k += 1
+    cuts = [64 * n // (bits + k) for n in range(bits + k + 1)]
+    masks = [sum((1 << hi) - (1 << lo) for lo, hi in some)
+             for some in combinations(list(zip(cuts, cuts[1:])), k)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     mask = F.element_at(F.array(*map(F.lit, signed)), F.col("part") + 1)
     spread = (codes.select("id", "code", F.explode(F.array(*map(F.lit, range(len(masks)))))

@@ -24,6 +24,7 @@ COMMON = ANCHORS | frozenset(
     b"los las una y del se con no por para es lo "
     b"das ist in den von zu mit sich auf ein eine dem nicht im".split())
 CHAIN = 2
+RUN = 50_000                              # documents that one task compares, at most about
 BUCKETS = 1 << 16                         # counters for how common signatures are
 REACH = 16                                # content words after an anchor that need no chain of their own
 
@@ -225,5 +226,6 @@ def near_documents(docs: DataFrame, least: float = 0.6, id_col: str = "doc_id",
 
 def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, with their likeness."""
-    runs = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return compare_with_edits(table(spark, data_dir, "documents"), runs)
+    docs = table(spark, data_dir, "documents")
+    runs = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // RUN)
+    return compare_with_edits(docs, runs)

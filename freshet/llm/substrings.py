@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import saved, stored, table
+from freshet.llm.common import every_column, saved, stored, table
 
 SEED_WORDS = 8
 BASE = 0x9E3779B97F4A7C15                 # odd, so it has an inverse modulo 2**64
@@ -249,7 +249,7 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     """
     source = docs.select(docs[id_col].cast("long").alias("doc_id"),
                          F.xxhash64(docs[text_col]).alias("text_key"), docs[text_col].alias("text"),
-                         *([F.struct(*(docs[c] for c in docs.columns)).dropFields(text_col).alias("rest")]
+                         *([F.struct(*every_column(docs)).dropFields(text_col).alias("rest")]
                            if others else []))
 
     @F.pandas_udf("binary")

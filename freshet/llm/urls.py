@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.llm.common import saved, table
 
-MOST_BITS = 1 << 24
+MOST_BITS = 1 << 26                       # of one filter, which every task holds
 
 # host, path and verdict of each rule
 PAGE_RULES = [
@@ -46,34 +47,44 @@ def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
     return F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p))))
 
 
+class ListTooLong(ValueError):
+    """A list whose filter would be too large to send to every task."""
+
+
 class BloomLevel:
-    """One Bloom filter as an array of 64-bit words inside column expressions."""
+    """One Bloom filter as a binary value inside column expressions."""
 
     def __init__(self, keys: DataFrame, count: int, error: float, seed: int):
         self.seed = seed
         self.hashes = max(1, round(-math.log2(error)))
         self.words = max(1, math.ceil(count * self.hashes / math.log(2) / 64))
         if self.words * 64 > MOST_BITS:
-            raise ValueError(f"a list of {count} keys needs more than {MOST_BITS} filter bits")
+            raise ListTooLong(f"a list of {count} keys needs more than {MOST_BITS} filter bits")
         bit = F.explode(F.array(*(self._place(F.col("key"), k) for k in range(self.hashes))))
         found = (keys.select(bit.alias("bit"))
                  .groupBy(F.shiftright("bit", 6).alias("word"))
                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
-                 .collect())
-        table = {r["word"]: r["bits"] for r in found}
-        self.bits = F.array(*(F.lit(table.get(w, 0)).cast("long") for w in range(self.words)))
+                 .toPandas())
+        table = np.zeros(self.words, "<i8")
+        table[found["word"].to_numpy()] = found["bits"].to_numpy()
+        self.bits = table.tobytes()
 
     def _place(self, key: Column, k: int) -> Column:
         return F.pmod(F.xxhash64(key, F.lit(self.seed), F.lit(k)), F.lit(self.words * 64))
 
     def has(self, key: Column) -> Column:
         """True for every key of the filter, and for a few others."""
-        test = F.lit(True)
-        for k in range(self.hashes):
-            place = self._place(key, k)
-            word = F.get(self.bits, F.shiftright(place, 6).cast("int"))
-            test = test & (F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1)
-        return test
+        def test(bits: Column) -> Column:
+            found = F.lit(True)
+            for k in range(self.hashes):
+                place = self._place(key, k)
+                byte = F.substring(bits, F.shiftright(place, 3).cast("int") + 1, F.lit(1))
+                found = found & (F.getbit(F.ascii(F.decode(byte, "ISO-8859-1")),
+                                          place.bitwiseAND(F.lit(7)).cast("int")) == 1)
+            return found
+
+        # bound to a name once, so that the plan holds the filter once and not once a hash
+        return F.exists(F.array(F.lit(self.bits)), test)
 
 
 class BloomCascade:
@@ -115,7 +126,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     blocked.  Urls without a rule get ``default``.
 
     The universe of the cascades is the set of all keys that the given urls could match, so the
-    answer is exact for each of them.  Returns one row per input row: ``page_id``, ``host``,
+    answer is exact for each of them.  Lists whose filters would pass ``MOST_BITS`` are joined instead.  Returns one row per input row: ``page_id``, ``host``,
     ``path``, ``rule`` (host and path, or null) and ``verdict``.  Host and path of a null url, or
     of one without ``://``, are empty and fit no rule.  Rules with a null are ignored; without
     rules or pages the result is all default or empty.
@@ -126,6 +137,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     judged = pages.select(pages[id_col].alias("page_id"), url_host(pages[url_col]).alias("host"),
                           url_path(pages[url_col]).alias("path"))
     keys = rule_keys(F.col("host"), F.col("path"), lengths)
+    try:
+        best = _by_filters(judged, keys, known, lengths)
+    except ListTooLong:
+        best = _by_join(judged, keys, known)
+    return best.select("page_id", "host", "path", F.col("best.key").alias("rule"),
+                       F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+
+
+def _by_filters(judged: DataFrame, keys: Column, known: DataFrame, lengths: list[int]) -> DataFrame:
+    """Add the longest fitting rule as ``best``, found through two cascades."""
     universe = saved(judged.select("host", F.substring("path", 1, lengths[-1]).alias("path"))
                      .distinct().select(F.explode(keys).alias("key")).distinct())
     blocked = BloomCascade(known.where("verdict = 'block'").select("key").distinct(), universe)
@@ -135,9 +156,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
         F.length(k).alias("length"), k.alias("key"),
         F.when(blocked.has(k), "block").when(allowed.has(k), "allow").alias("verdict"))),
         lambda r: r["verdict"].isNotNull())
-    return (judged.withColumn("best", F.array_max(fitting))
-            .select("page_id", "host", "path", F.col("best.key").alias("rule"),
-                    F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+    return judged.withColumn("best", F.array_max(fitting))
+
+
+def _by_join(judged: DataFrame, keys: Column, known: DataFrame) -> DataFrame:
+    """As ``_by_filters`` for lists of any length: each distinct host and path is joined with its rules."""
+    rules = known.groupBy("key").agg(F.max("verdict").alias("verdict"))           # block comes after allow
+    places = judged.select("host", "path").distinct()
+    best = (places.withColumn("key", F.explode(keys)).join(rules, "key").groupBy("host", "path")
+            .agg(F.max(F.struct(F.length("key").alias("length"), "key", "verdict")).alias("best")))
+    return judged.join(best, ["host", "path"], "left")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, prefix: int = 8, pos
              .withColumn("own", F.pmod("key", "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("one", F.least("own", "other"))
-             .withColumn("two", F.greatest("own", "other")))
+             .withColumn("two", F.greatest("own", "other"))
+             .repartition(*keys, "one", "two"))  # not by the join's keys, which hold a whole list
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         return _compare(cell, least, shared, posted)

@@ -17,6 +17,7 @@ from freshet.llm.common import saved, table
 from freshet.session import new_work_path
 
 ARCHIVE_BYTES = 64 << 20                  # payload after which the next archive begins
+MOST_TASKS = 20_000
 CHUNK = 1 << 20
 LEVEL = 5
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -24,35 +25,39 @@ DATE = "1970-01-01T00:00:00Z"
 
 
 def _store(uri: str):
-    """File system and path of a shared location; works for every scheme that Arrow opens."""
+    """File system and path of a shared location; works for every scheme that Arrow opens.
+
+    Spark's names for S3 (``s3a``, ``s3n``) mean the same store as Arrow's.
+    """
     from pyarrow import fs
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _page_uri(page_id) -> str:
-    return f"<urn:page:{'' if page_id is None else page_id}>"
+def _record_uri(page_id, archive: str, nth: int) -> str:
+    """A name of its own for each record, also where page ids are null or repeat."""
+    return f"<urn:page:{'' if page_id is None else page_id}:{archive.split('.')[0]}:{nth}>"
 
 
 def _page_id(uri: str | None) -> int | None:
-    number = (uri or "")[len("<urn:page:"):-1]
+    number = uri.split(":")[2] if uri else ""
     return int(number) if number else None
 
 
-def record(kind: str, page_id, url: str | None, digest: str, size: int, payload: bytes = b"",
-           refers_to=None) -> bytes:
+def record(kind: str, uri: str, url: str | None, digest: str, size: int, payload: bytes = b"",
+           refers_to: str | None = None) -> bytes:
     """One WARC record; a revisit has the HTTP header of its payload, but not the payload."""
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              f"Content-Length: {size}\r\n\r\n").encode() + payload
-    fields = [f"WARC-Type: {kind}", f"WARC-Record-ID: {_page_uri(page_id)}", f"WARC-Date: {DATE}"]
+    fields = [f"WARC-Type: {kind}", f"WARC-Record-ID: {uri}", f"WARC-Date: {DATE}"]
     if url is not None:
         fields.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     fields += [f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response"]
     if kind == "revisit":
-        fields += [f"WARC-Refers-To: {_page_uri(refers_to)}", f"WARC-Profile: {SAME_PAYLOAD}"]
+        fields += [f"WARC-Refers-To: {refers_to}", f"WARC-Profile: {SAME_PAYLOAD}"]
     head = "\r\n".join(["WARC/1.1", *fields, f"Content-Length: {len(block)}", "", ""]).encode()
     return head + block + b"\r\n\r\n"
 
@@ -114,7 +119,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 page_id = None if pd.isna(page_id) else int(page_id)
                 payload = (html or "").encode()
                 digest = payload_digest(payload)
-                file.write(pack.compress(record("response", page_id, url, digest, len(payload), payload)))
+                file.write(pack.compress(record("response", _record_uri(page_id, name, nth), url, digest,
+                                                len(payload), payload)))
                 rows.append((name, nth, page_id, digest, len(payload)))
                 held, nth = held + len(payload), nth + 1
             yield pd.DataFrame(rows, columns=["archive", "nth", "page_id", "digest", "bytes"]
@@ -131,14 +137,16 @@ def revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Records whose payload of at least ``least_bytes`` another one keeps.
 
     Of equal payloads, the record with the largest page id is kept; of equal ids, the last.
-    Returns ``archive``, ``nth`` and ``refers_to``, the page id of the kept one.
+    Returns ``archive``, ``nth`` and ``refers_to``, the name of the kept record.
     """
     place = F.struct(F.col("page_id"), F.col("archive"), F.col("nth"))
     large = records.where(F.col("bytes") >= least_bytes)
     kept = saved(large.groupBy("digest").agg(F.max(place).alias("kept"), F.count("*").alias("copies"))
                  .where("copies > 1"))
     return (large.join(kept, "digest").where(~place.eqNullSafe(F.col("kept")))
-            .select("archive", "nth", F.col("kept.page_id").alias("refers_to")))
+            .select("archive", "nth", F.concat(
+                F.lit("<urn:page:"), F.coalesce(F.col("kept.page_id").cast("string"), F.lit("")), F.lit(":"),
+                F.substring_index("kept.archive", ".", 1), F.lit(":"), "kept.nth", F.lit(">")).alias("refers_to")))
 
 
 def normalise_archives(archives: DataFrame, source: str, target: str) -> DataFrame:
@@ -163,11 +171,8 @@ def normalise_archives(archives: DataFrame, source: str, target: str) -> DataFra
                     for nth, raw in enumerate(inflated_records(_chunks(file))):
                         if nth in refers:
                             fields, size, _ = parse(raw)
-                            kept = refers[nth]
-                            raw = record("revisit", _page_id(fields["WARC-Record-ID"]),
-                                         fields.get("WARC-Target-URI"),
-                                         fields["WARC-Payload-Digest"][5:], size,
-                                         refers_to=None if pd.isna(kept) else int(kept))
+                            raw = record("revisit", fields["WARC-Record-ID"], fields.get("WARC-Target-URI"),
+                                         fields["WARC-Payload-Digest"][5:], size, refers_to=refers[nth])
                         pack = zlib.compressobj(LEVEL, wbits=31)
                         member = pack.compress(raw) + pack.flush()
                         out.write(member)
@@ -222,7 +227,7 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
     changed = revisits(records, least_bytes).groupBy("archive").agg(
         F.collect_list(F.struct("nth", "refers_to")).alias("revisits"))
     archives = saved(records.select("archive").distinct().join(changed, "archive", "left"))
-    archives = archives.repartition(max(1, archives.count()))       # a task for each file
+    archives = archives.repartition(min(MOST_TASKS, max(1, archives.count())))  # a task for few files
     return read_archives(normalise_archives(archives, f"{folder}/raw", f"{folder}/records"),
                          f"{folder}/records")
 
