@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 
 from freshet.session import ensure_checkpoint_dir, new_work_path
 
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
+    """Hand rows to Python in batches of at most ``most`` bytes from now on.
+
+    Python needs several times the size of a batch of texts, and Spark's own bound of 64 MB is large
+    for workers that share an executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most))
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` of ``data_dir``."""
