@@ -16,6 +16,7 @@ from freshet.functions.geo import albers_xy, lambert_xy
 from freshet.operators.spatial import (buffer_margin_deg, distance_to_ring, pairs_within_km,
                                        point_inside_or_on, polygon_pairs_sharing_point,
                                        project_ring, with_bbox_cells)
+from freshet.plans.shared import once
 from freshet.plans.spine import domain_sites
 from freshet.sources.bulletins import parse_division_lines
 from freshet.sources.snow import fy_from_file, station_from_file
@@ -161,6 +162,13 @@ def build_site_catalog(spark: SparkSession, data_dir: str,
     return spark.read.schema(catalog.schema).parquet(path)
 
 
+def shared_site_catalog(t: Tables) -> DataFrame:
+    """The stored site catalog, written once per session and state of its inputs and then reused by
+    every job that needs it."""
+    return once(t, "site catalog", ("river_sites", "bulletin_lines", "climate_divisions"),
+                lambda tables: build_site_catalog(tables.spark, tables.data_dir))
+
+
 def site_division_assignment(spark: SparkSession, data_dir: str,
                              max_km: float = DIVISION_RADIUS_KM) -> DataFrame:
     """Divisions whose centre is within ``max_km`` of each site, as a sorted list."""

@@ -156,16 +156,19 @@ def prepared_rows_of(rows: DataFrame, sites: DataFrame, scale: float = OUTLIER_S
         *[_standard(c, F.col(f"every.{c}")).alias(f"{name}_z") for c, name in attributes.items()])
 
 
+def _codes(rows: DataFrame, column: str, code: str) -> DataFrame:
+    """(column, code): 1-based place of each category of the training rows in their sorted order."""
+    known = rows.select(column).distinct()
+    return known.select(column, F.row_number().over(Window.orderBy(column)).alias(code))
+
+
 def categorical_codes_of(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Codes = 1-based position in the sorted categories of the training rows; 0 unseen.
-    The category lists are bounded by the number of sites and months."""
-    sites = rows.select(F.array_sort(F.collect_set("site_id"))).scalar()
-    months = rows.select(F.array_sort(F.collect_set("issue_month"))).scalar()
-    reqs = distinct_requests(requests)
-    return reqs.select("site_id", "issue_date",
-                       F.array_position(sites, F.col("site_id")).cast("int").alias("site_code"),
-                       F.array_position(months, F.col("issue_month")).cast("int")
-                       .alias("month_code"))
+    """Site and month codes fitted on training rows; 0 for categories unseen there."""
+    out = distinct_requests(requests)
+    for column, code in (("site_id", "site_code"), ("issue_month", "month_code")):
+        out = out.join(_codes(rows, column, code), column, "left")
+    return out.select("site_id", "issue_date", *[F.coalesce(c, F.lit(0)).alias(c)
+                                                 for c in ("site_code", "month_code")])
 
 
 def instance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
