@@ -123,3 +123,34 @@ def test_basin_division_overlap_bruteforce(spark, which, request):
                 want.add((site_id, division))
     got = {(r.site_id, r.division) for r in catalog.basin_division_overlap(spark, d).collect()}
     assert got == want
+
+
+def test_projections_keep_area_and_angles(spark, sf_tiny):
+    """Around each projected point, the Albers plane keeps areas and the Lambert plane keeps angles.
+
+    Moves of a small step north and east are compared with their length on the ellipsoid."""
+    step, a, e2 = 1e-4, 6378137.0, 0.00669438002290
+    points = [(lat, lon) for lat in (25.0, 37.5, 48.0) for lon in (-122.0, -96.0, -80.0)]
+    moved = [(k, "site", lat + dy, lon + dx) for k, (lat, lon) in enumerate(points)
+             for dy, dx in ((0, 0), (step, 0), (0, step))]
+    frame = spark.createDataFrame([(f"{k} {n % 3}", lat, lon) for n, (k, _, lat, lon) in enumerate(moved)],
+                                  "site_id string, latitude double, longitude double")
+    none = frame.limit(0).withColumnRenamed("site_id", "station_id")
+    found = {r["id"]: r for r in catalog.projected_coordinates_of(frame, none).collect()}
+    for k, (lat, _) in enumerate(points):
+        phi = math.radians(lat)
+        w = 1 - e2 * math.sin(phi) ** 2
+        north = math.radians(step) * a * (1 - e2) / w ** 1.5
+        east = math.radians(step) * a * math.cos(phi) / w ** 0.5
+        at, up, right = (found[f"{k} {n}"] for n in range(3))
+        move = lambda to, plane: (to[f"x_{plane}"] - at[f"x_{plane}"], to[f"y_{plane}"] - at[f"y_{plane}"])
+        (ux, uy), (rx, ry) = move(up, "albers"), move(right, "albers")
+        assert (rx * uy - ry * ux) / (north * east) == pytest.approx(1.0, rel=1e-4)
+        (ux, uy), (rx, ry) = move(up, "lcc"), move(right, "lcc")
+        assert (ux * rx + uy * ry) / (north * east) == pytest.approx(0.0, abs=1e-4)
+        assert math.hypot(ux, uy) / north == pytest.approx(math.hypot(rx, ry) / east, rel=1e-4)
+    origin = catalog.projected_coordinates_of(spark.createDataFrame(
+        [("a", 23.0, -96.0), ("l", 39.0, -96.0)], "site_id string, latitude double, longitude double"), none)
+    rows = {r["id"]: r for r in origin.collect()}
+    assert (rows["a"]["x_albers"], rows["a"]["y_albers"]) == pytest.approx((0, 0), abs=1e-3)
+    assert (rows["l"]["x_lcc"], rows["l"]["y_lcc"]) == pytest.approx((0, 0), abs=1e-3)
