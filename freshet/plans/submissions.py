@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.losses import mean_pinball
-from freshet.plans.scoring import PRED_COLS
+from freshet.plans.scoring import PRED_COLS, baseline
 from freshet.plans.spine import distinct_requests
 from freshet.session import new_work_path
 from freshet.tables import Tables
@@ -68,6 +68,24 @@ def interval_calibration_of(submitted: DataFrame, targets: DataFrame) -> DataFra
                  F.avg(F.col("volume_90") - F.col("volume_10")).alias("mean_width")))
 
 
+def site_skill_of(judged: DataFrame, reference: DataFrame) -> DataFrame:
+    """Per submission and site: the mean loss of its scored forecasts beside that of ``reference`` forecasts for
+    the same dates, and the ``skill``, the share of the reference's loss that the submission saves."""
+    scored = judged.where(F.col("loss").isNotNull()).select("submission", "site_id", "issue_date", "actual", "loss")
+    both = scored.join(reference, ["site_id", "issue_date"]).withColumn(
+        "other", mean_pinball("actual", PRED_COLS))
+    return (both.groupBy("submission", "site_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss"), F.avg("other").alias("reference_loss"))
+            .withColumn("skill", 1 - F.try_divide("loss", "reference_loss")))
+
+
+def site_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better than the moving-average baseline each submission forecasts each site."""
+    t = Tables(spark, data_dir)
+    judged = judged_forecasts(t.submitted_forecasts, t.forecast_requests, t.seasonal_volume)
+    return site_skill_of(judged, baseline(t))
+
+
 def score_submissions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Check all submitted forecast sets against the requests and rank them by quantile loss.
 
