@@ -37,7 +37,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the mix into sequences of at most 4096 tokens."""
     bound_batches(spark)
-    return packing.pack_documents(docs, packing.tokenizer_file())
+    return packing.pack_documents(docs, packing.tokenizer_file(), keep_tokenizer=False)
 
 
 STAGES = [

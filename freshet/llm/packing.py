@@ -13,9 +13,8 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from freshet.llm.common import table
+from freshet.llm.common import table, tidy
 
 END_OF_TEXT = 2
 KNOWN_WORDS = 600_000
@@ -190,7 +189,8 @@ def _powers_of_two(begin: int, end: int, length: int) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 4096, sentence_cost: float = 4.0,
-                   word_cost: float = 64.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   word_cost: float = 64.0, id_col: str = "doc_id", text_col: str = "text",
+                   keep_tokenizer: bool = True) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
 
     Documents keep the order in which they are stored.  Each is its token ids and an end mark;
@@ -203,6 +203,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 4096, sen
     ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset`` there.  Null and empty texts are an
     end mark alone.  Rows that repeat an id or a text are packed one by one; a null id stays
     null.  An empty table gives no pieces.
+
+    Workers keep the tokenizer and the words it has seen for their next task, which saves time.  Without
+    ``keep_tokenizer`` they drop both after each task and hold some 150 MB less afterwards.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -216,9 +219,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 4096, sen
                     yield _pieces(ready)
                     ready = []
         yield _pieces(ready + list(packer.pack(last=True)))
+        if not keep_tokenizer:
+            _tokenizer.cache_clear()
 
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).mapInPandas(
-        pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+        tidy(pack), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
               "sequence_id long, offset long")
 
 

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import every_column, saved, stored, table
+from freshet.llm.common import every_column, saved, stored, table, tidy
 
 SEED_WORDS = 8
 BASE = 0x9E3779B97F4A7C15                 # odd, so it has an inverse modulo 2**64
@@ -191,7 +191,7 @@ def repeated_ranges(docs: DataFrame, texts: DataFrame, window: int = 50) -> Data
     minimum, so a passage in n documents makes n rows and not n * n pairs.
     """
     runs = stored(docs.where("doc_id is not null").select("doc_id", "text_key", "text").mapInPandas(
-        _find_seeds(window), "doc_id long, text_key long, start int, count int, times int, "
+        tidy(_find_seeds(window)), "doc_id long, text_key long, start int, count int, times int, "
                              "seed long, whole long"), "runs")
     # most seeds occur in one document only
     shared = saved(runs.groupBy("seed").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
@@ -208,7 +208,7 @@ def repeated_ranges(docs: DataFrame, texts: DataFrame, window: int = 50) -> Data
     unsettled = (known.where("doc_id = first_id and differs").groupBy("doc_id", "text_key")
                  .agg(F.collect_list(F.struct("start", "count", "times")).alias("runs")))
     windows = texts.join(unsettled, ["doc_id", "text_key"], "left").mapInPandas(
-        _window_hashes(window), "doc_id long, text_key long, start int, end int, hash long")
+        tidy(_window_hashes(window)), "doc_id long, text_key long, start int, end int, hash long")
     lowest = (windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
               .where("first_id < last_id").select("hash", "first_id"))
     extended = windows.join(lowest, "hash").where("doc_id > first_id").select(
