@@ -126,10 +126,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     blocked.  Urls without a rule get ``default``.
 
     The universe of the cascades is the set of all keys that the given urls could match, so the
-    answer is exact for each of them.  Lists whose filters would pass ``MOST_BITS`` are joined instead.  Returns one row per input row: ``page_id``, ``host``,
-    ``path``, ``rule`` (host and path, or null) and ``verdict``.  Host and path of a null url, or
-    of one without ``://``, are empty and fit no rule.  Rules with a null are ignored; without
-    rules or pages the result is all default or empty.
+    answer is exact for each of them.  Lists whose filters would pass ``MOST_BITS`` are joined
+    instead.  Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule`` (host and path,
+    or null) and ``verdict``.  Host and path of a null url, or of one without ``://``, are empty and
+    fit no rule.  Rules with a null are ignored; without rules or pages the result is all default
+    or empty.
     """
     known = rules.where("host is not null and path is not null").select(
         F.concat("host", "path").alias("key"), F.length("path").alias("length"), "verdict")
@@ -161,7 +162,7 @@ def _by_filters(judged: DataFrame, keys: Column, known: DataFrame, lengths: list
 
 def _by_join(judged: DataFrame, keys: Column, known: DataFrame) -> DataFrame:
     """As ``_by_filters`` for lists of any length: each distinct host and path is joined with its rules."""
-    rules = known.groupBy("key").agg(F.max("verdict").alias("verdict"))           # block comes after allow
+    rules = known.groupBy("key").agg(F.max("verdict").alias("verdict"))           # the later of two is block
     places = judged.select("host", "path").distinct()
     best = (places.withColumn("key", F.explode(keys)).join(rules, "key").groupBy("host", "path")
             .agg(F.max(F.struct(F.length("key").alias("length"), "key", "verdict")).alias("best")))
