@@ -50,6 +50,7 @@ def broadcasts(df) -> list[str]:
 
 JOBS = [
     training.instance_weights,
+    training.inverse_normalization,
 ]
 
 
