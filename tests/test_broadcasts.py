@@ -51,6 +51,7 @@ def broadcasts(df) -> list[str]:
 JOBS = [
     training.instance_weights,
     training.inverse_normalization,
+    training.categorical_codes,
 ]
 
 
