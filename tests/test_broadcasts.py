@@ -52,6 +52,7 @@ JOBS = [
     training.instance_weights,
     training.inverse_normalization,
     training.categorical_codes,
+    training.prepare_training_rows,
 ]
 
 
