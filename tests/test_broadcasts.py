@@ -53,6 +53,7 @@ JOBS = [
     training.inverse_normalization,
     training.categorical_codes,
     training.prepare_training_rows,
+    training.site_normalization_apply,
 ]
 
 
