@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from freshet.plans import training
+from freshet.plans import stations, training
 
 # Made-up tables for these plans.
 TABLES = {
@@ -54,6 +54,7 @@ JOBS = [
     training.categorical_codes,
     training.prepare_training_rows,
     training.site_normalization_apply,
+    stations.snow_station_features_by_basin,
 ]
 
 
