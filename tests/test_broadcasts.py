@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from freshet.plans import stations, training
+from freshet.plans import scoring, stations, training
 
 # Made-up tables for these plans.
 TABLES = {
@@ -55,6 +55,7 @@ JOBS = [
     training.prepare_training_rows,
     training.site_normalization_apply,
     stations.snow_station_features_by_basin,
+    scoring.fold_ensemble_weights,
 ]
 
 
