@@ -56,6 +56,7 @@ JOBS = [
     training.site_normalization_apply,
     stations.snow_station_features_by_basin,
     scoring.fold_ensemble_weights,
+    training.group_stratified_folds,
 ]
 
 
