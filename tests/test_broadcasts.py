@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from freshet.plans import scoring, stations, training
+from freshet.plans import scoring, spine, stations, training
 
 # Made-up tables for these plans.
 TABLES = {
@@ -57,6 +57,7 @@ JOBS = [
     stations.snow_station_features_by_basin,
     scoring.fold_ensemble_weights,
     training.group_stratified_folds,
+    spine.training_set_selection,
 ]
 
 
