@@ -58,6 +58,7 @@ JOBS = [
     scoring.fold_ensemble_weights,
     training.group_stratified_folds,
     spine.training_set_selection,
+    training.site_normalization_fit,
 ]
 
 
