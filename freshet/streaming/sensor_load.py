@@ -7,14 +7,18 @@ resumes exactly after the last committed batch and never re-reads a committed fi
 Each micro-batch is upserted with ``foreachBatch``:
 
 1. the batch is reduced to the newest arrival per (station_id, sensor_num, obs_time);
-2. only the water years and stations that the batch touches are read from the table
-   (filters on the partition columns prune the scan) and merged with it, keeping the
-   newest ``loaded_at`` per key (ties: largest value, null lowest);
+2. only the months that the batch touches are read from the table (a filter on the
+   partition column prunes the scan) and merged with it, keeping the newest ``loaded_at``
+   per key (ties: largest value, null lowest);
 3. the merged partitions are checkpointed to the shared folder, cutting the lineage to
    the files about to be replaced, and written back with dynamic partition overwrite;
 4. the daily means of the same partitions are recomputed from the merged readings and
    overwritten the same way.
 
+Both tables are partitioned by the month of the readings.  What arrives together was mostly
+read in the same few days, but at every station, so folders by station would all be
+rewritten by each batch, in many tiny files.
+
 Every step is a pure function of (table state, batch), so a batch replayed after a
 failure produces the same partitions: no reading is lost or counted twice, and late
 revisions replace earlier readings of their key however late they arrive.
@@ -23,7 +27,7 @@ revisions replace earlier readings of their key however late they arrive.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,14 +46,13 @@ RAW_SENSOR_SCHEMA = T.StructType([
     T.StructField("data_flag", T.StringType()),
     T.StructField("loaded_at", T.TimestampType()),
 ])
-PARTITIONS = ["fy", "station_id"]
+MONTH = "month"              # year * 100 + month of the reading's UTC date, 0 without a time
 STORED = ["station_id", "sensor_num", "sensor_type", "obs_time", "value", "loaded_at"]
 DAILY_COLUMNS = ("station_id", "sensor_num", "day", "mean_value", "n")
-# Schemas of the stored tables.  Without them Spark guesses the types of the folder names, and a
-# station ``0123`` would come back as number 123.
+# Schemas of the stored tables, so that reading them never guesses a type.
 TABLE_SCHEMA = ("station_id string, sensor_num int, sensor_type string, obs_time timestamp, value double, "
-                "loaded_at timestamp, fy int, in_window boolean")
-DAILY_SCHEMA = "station_id string, sensor_num int, day date, mean_value double, n long, fy int"
+                f"loaded_at timestamp, fy int, in_window boolean, {MONTH} int")
+DAILY_SCHEMA = f"station_id string, sensor_num int, day date, mean_value double, n long, {MONTH} int"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -67,20 +70,26 @@ def _newest(rows: DataFrame) -> DataFrame:
         F.col("w.loaded_at").alias("loaded_at"))
 
 
+def month_of(day: Column) -> Column:
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+    """Replace the months in ``df``; each is gathered into few files, and split where it is large."""
+    (df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(path))
 
 
 def daily_means(readings: DataFrame) -> DataFrame:
-    """(station_id, sensor_num, day, mean_value, n, fy) for every day with a reading.
+    """(station_id, sensor_num, day, mean_value, n, month) for every day with a reading.
 
     Days whose readings are all missing have a null mean and ``n`` 0.  They are stored too, so
     that a revision to missing replaces the mean of its day, and left out when the table is read.
     """
     r = readings.withColumn("day", utc_date("obs_time"))
-    return (r.groupBy("fy", "station_id", "sensor_num", "day")
-            .agg(F.avg("value").alias("mean_value"), F.count("value").alias("n")))
+    return (r.groupBy("station_id", "sensor_num", "day")
+            .agg(F.avg("value").alias("mean_value"), F.count("value").alias("n"))
+            .withColumn(MONTH, month_of(F.col("day"))))
 
 
 def upsert_batch(batch: DataFrame, table_path: str, daily_path: str) -> None:
@@ -88,19 +97,16 @@ def upsert_batch(batch: DataFrame, table_path: str, daily_path: str) -> None:
     incoming = batch.select("station_id", F.col("sensor_num").cast("int").alias("sensor_num"),
                             "sensor_type", "obs_time", clean_value().alias("value"),
                             "loaded_at")
-    new = with_water_year(_newest(incoming))
-    touched = new.select(*PARTITIONS).distinct()
-    # a batch's water years and stations are few, and as literals they prune the folders read
-    folders = touched.agg(*(F.collect_set(c).alias(c) for c in PARTITIONS)).first()
+    month = month_of(utc_date("obs_time"))
+    # a calendar set, which as literals prunes the folders read
+    touched = [r[0] for r in incoming.select(month).distinct().collect()]
     current = _read_or_none(spark, table_path)
-    rows = new.select(*STORED)
+    rows = _newest(incoming).select(*STORED)
     if current is not None:
-        for c in PARTITIONS:
-            current = current.where(F.col(c).isin(folders[c]))
-        rows = rows.unionByName(current.join(touched, PARTITIONS, "left_semi").select(*STORED))
+        rows = rows.unionByName(current.where(F.col(MONTH).isin(touched)).select(*STORED))
     ensure_checkpoint_dir(spark)
-    merged = with_water_year(_newest(rows)).checkpoint(eager=True)
-    _overwrite_partitions(merged.select(*STORED, "fy", "in_window"), table_path)
+    merged = with_water_year(_newest(rows)).withColumn(MONTH, month).checkpoint(eager=True)
+    _overwrite_partitions(merged.select(*STORED, "fy", "in_window", MONTH), table_path)
     _overwrite_partitions(daily_means(merged), daily_path)
 
 

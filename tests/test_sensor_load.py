@@ -47,3 +47,15 @@ def test_unreadable_records_are_set_aside_whole(spark, scratch):
     assert sorted(r.record for r in aside.collect()) == sorted(bad)
     report = spark.read.json(scratch + "/out/report").first()
     assert (report["read"], report["set_aside"]) == (3, 5)
+
+
+def test_files_do_not_multiply_with_stations(spark, scratch):
+    """The stations are made up; all of them report on two days of different months."""
+    landing, table, daily, state = (os.path.join(scratch, n) for n in ("landing", "table", "daily", "state"))
+    days = [dt.datetime(2020, 1, 5), dt.datetime(2020, 2, 5)]
+    rows = [(f"S{i}", 3, "SNOW WC", "D", day, float(i), None, dt.datetime(2020, 3, 1)) for i in range(300) for day in days]
+    for part in (rows[:300], rows[300:]):
+        spark.createDataFrame(part, sensor_load.RAW_SENSOR_SCHEMA).write.mode("append").parquet(landing)
+        sensor_load.start_sensor_load(spark, landing, table, daily, state, max_files_per_trigger=100).awaitTermination()
+    assert sensor_load.read_readings(spark, table).count() == sensor_load.read_daily_means(spark, daily).count() == 600
+    assert len(spark.read.parquet(table).inputFiles()) <= 4
