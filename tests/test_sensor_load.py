@@ -58,4 +58,5 @@ def test_files_do_not_multiply_with_stations(spark, scratch):
         spark.createDataFrame(part, sensor_load.RAW_SENSOR_SCHEMA).write.mode("append").parquet(landing)
         sensor_load.start_sensor_load(spark, landing, table, daily, state, max_files_per_trigger=100).awaitTermination()
     assert sensor_load.read_readings(spark, table).count() == sensor_load.read_daily_means(spark, daily).count() == 600
-    assert len(spark.read.parquet(table).inputFiles()) <= 4
+    for path in (table, daily):
+        assert len(spark.read.parquet(path).inputFiles()) <= 4
