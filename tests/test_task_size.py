@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from freshet.plans import history
+from pyspark.sql import functions as F
+
+from freshet.plans import grids, history
 
 ISSUE = dt.date(2020, 3, 1)
 
@@ -25,3 +27,22 @@ def test_requests_do_not_meet_each_day_of_discharge(spark):
     row = found.first()
     assert (row.last_value, row.mean_7d, row.mean_30d) == (2.0, 4.0, 16.0)
     assert row.anomaly == 2.0 - 732.0         # February 28 has a value in 2018, but none in 2019
+
+
+def test_requests_keep_one_row_a_product_for_grid_rings(spark):
+    sites = spark.createDataFrame([("made-up site", 40.0, -110.0)], "site_id string, latitude double, longitude double")
+    grid = spark.range(1).select(
+        F.lit(grids.DROUGHT_PRODUCT).alias("product"), F.lit(40.1).alias("lat"), F.lit(-110.0).alias("lon"),
+        F.datediff(F.lit("2020-02-01").cast("date"), F.lit("1900-01-01").cast("date")).alias("time_days"),
+        F.lit(0.5).alias("value"))
+    found = grids.ring_means(_requests(spark), sites, grids.decode_grid(grid), (grids.DROUGHT_PRODUCT,))
+    lines = _plan(found)
+    dealt = next(i for i, line in enumerate(lines) if "RepartitionByExpression" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    below = []
+    for line in lines[dealt + 1:]:
+        if depth(line) <= depth(lines[dealt]):
+            break
+        below.append(line)
+    assert not any("explode(sequence" in line for line in below)
+    assert found.first().mean_1 == 0.5
